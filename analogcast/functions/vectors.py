@@ -1,0 +1,33 @@
+"""Vector column expressions for small dense vectors held in array columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def _c(c: ColumnOrName) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def as_double_array(v: ColumnOrName) -> Column:
+    """Cast an array of floats to an array of doubles."""
+    return _c(v).cast("array<double>")
+
+
+def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Dot product of two equal-length numeric arrays, in double precision."""
+    prods = F.zip_with(as_double_array(a), as_double_array(b), lambda x, y: x * y)
+    return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def norm(a: ColumnOrName) -> Column:
+    """Euclidean length of a numeric array, in double precision."""
+    return F.sqrt(dot(a, a))
+
+
+def cosine(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Cosine of two vectors; null when either has length zero."""
+    return F.try_divide(dot(a, b), norm(a) * norm(b))
