@@ -2,7 +2,7 @@
 
 Plan shape, chosen for very large line tables:
 
-* Repeated deliveries are removed by one aggregation keyed on ``txn_line_id``.
+* Repeated deliveries are removed by one aggregation keyed on the line.
   Line ids are near unique, so this shuffle is evenly spread however skewed
   items or stores are.
 * Everything downstream starts from :func:`item_weeks`, a partial-then-final
@@ -27,13 +27,14 @@ REASONS = ("null_units", "unknown_item", "unknown_store")
 
 
 def first_deliveries(pos: DataFrame) -> DataFrame:
-    """One row per ``txn_line_id``: the copy with the earliest ``received_at``."""
-    others = [c for c in pos.columns if c not in ("txn_line_id", "received_at")]
-    kept = (pos.groupBy("txn_line_id")
-            .agg(F.min("received_at").alias("received_at"),
-                 F.min_by(F.struct(*others), "received_at").alias("_row")))
-    return kept.select("txn_line_id", *[F.col(f"_row.{c}").alias(c) for c in others],
-                       "received_at").select(*pos.columns)
+    """One row per ``txn_line_id``: the copy with the earliest ``received_at``.
+
+    Copies of a line agree in every column but ``received_at``, so grouping
+    on all other columns keeps one row per line id. It is a hash aggregation
+    with fixed-width buffers, cheaper than a sort-based ``min_by``.
+    """
+    keys = [c for c in pos.columns if c != "received_at"]
+    return pos.groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*pos.columns)
 
 
 def with_rejection_reason(lines: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:

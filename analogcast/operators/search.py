@@ -44,6 +44,18 @@ _KERNEL_OUT = T.StructType([
 ])
 
 
+def _frame(qids: list, cids: list, scores: list, soft=None) -> pd.DataFrame:
+    """Kernel output with fixed dtypes, also when empty."""
+    n = len(qids)
+    return pd.DataFrame({
+        "query_id": pd.Series(qids, dtype=object),
+        "cand_id": pd.Series(cids, dtype=object),
+        "score": pd.Series(scores, dtype="float64"),
+        "soft": pd.Series(np.zeros(n, dtype=np.int32) if soft is None else np.asarray(soft, dtype=np.int32),
+                          dtype="int32"),
+    })
+
+
 def _select(prim: np.ndarray | None, score: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
     """Indices of the top ``k`` candidates of one query plus its near-ties.
 
@@ -75,7 +87,7 @@ def _select(prim: np.ndarray | None, score: np.ndarray, allowed: np.ndarray, k:
 def _cosine_kernel(k: int, exclude_self: bool):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame(columns=[f.name for f in _KERNEL_OUT.fields])
+            return _frame([], [], [])
         c = c.sort_values("cand_id", kind="stable").reset_index(drop=True)
         qm = np.vstack(q["qvec"].to_numpy()).astype(np.float64)
         cm = np.vstack(c["cvec"].to_numpy()).astype(np.float64)
@@ -87,18 +99,17 @@ def _cosine_kernel(k: int, exclude_self: bool):
         for i, qid in enumerate(q["query_id"].to_numpy()):
             allowed = (cid != qid) if exclude_self else np.ones(len(cid), dtype=bool)
             sel = _select(None, s[i], allowed, k)
-            out_q.extend([qid] * len(sel))
-            out_c.extend(cid[sel])
+            out_q.extend([str(qid)] * len(sel))
+            out_c.extend(str(x) for x in cid[sel])
             out_s.extend(s[i, sel])
-        return pd.DataFrame({"query_id": out_q, "cand_id": out_c, "score": out_s,
-                             "soft": np.zeros(len(out_q), dtype=np.int32)})
+        return _frame(out_q, out_c, out_s)
     return run
 
 
 def _token_kernel(k: int):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame(columns=[f.name for f in _KERNEL_OUT.fields])
+            return _frame([], [], [])
         c = c.sort_values("cand_id", kind="stable").reset_index(drop=True)
         ctoks = c["ctokens"].to_numpy()
         sizes = np.array([len(t) for t in ctoks], dtype=np.float64)
@@ -119,18 +130,17 @@ def _token_kernel(k: int):
             lookup[pos] = False
             s = inter / np.sqrt(float(qt.size) * sizes)
             sel = _select(None, s, sizes > 0, k)
-            out_q.extend([qid] * len(sel))
-            out_c.extend(cid[sel])
+            out_q.extend([str(qid)] * len(sel))
+            out_c.extend(str(x) for x in cid[sel])
             out_s.extend(s[sel])
-        return pd.DataFrame({"query_id": out_q, "cand_id": out_c, "score": out_s,
-                             "soft": np.zeros(len(out_q), dtype=np.int32)})
+        return _frame(out_q, out_c, out_s)
     return run
 
 
 def _constrained_kernel(k: int):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame(columns=[f.name for f in _KERNEL_OUT.fields])
+            return _frame([], [], [])
         c = c.sort_values("cand_id", kind="stable").reset_index(drop=True)
         qm = np.vstack(q["qvec"].to_numpy()).astype(np.float64)
         cm = np.vstack(c["cvec"].to_numpy()).astype(np.float64)
@@ -149,12 +159,11 @@ def _constrained_kernel(k: int):
             for h in (soft if soft is not None else []):
                 met += (attrs[h["attr"]] == h["value"]).astype(np.int64)
             sel = _select(met, s[i], allowed, k)
-            out_q.extend([qid] * len(sel))
-            out_c.extend(cid[sel])
+            out_q.extend([str(qid)] * len(sel))
+            out_c.extend(str(x) for x in cid[sel])
             out_s.extend(s[i, sel])
             out_p.extend(met[sel])
-        return pd.DataFrame({"query_id": out_q, "cand_id": out_c, "score": out_s,
-                             "soft": np.asarray(out_p, dtype=np.int32)})
+        return _frame(out_q, out_c, out_s, out_p)
     return run
 
 

@@ -20,7 +20,13 @@ from analogcast.sources.tables import Workspace
 
 
 class LaunchData:
-    """Derived frames of one data folder, built lazily and at most once."""
+    """Derived frames of one data folder, built lazily and at most once.
+
+    Frames read by several branches of a job are checkpointed in the shared
+    checkpoint folder. Column pruning gives each branch a different plan, so
+    without the checkpoint every branch would re-scan and re-shuffle the
+    sale lines.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
         self.spark = spark
@@ -35,7 +41,8 @@ class LaunchData:
 
     @cached_property
     def weeks(self) -> DataFrame:
-        return sales.item_weeks(self.clean)
+        """Item-week roll-up, checkpointed: every series, launch and the data end read it."""
+        return self.ws.cut_lineage(sales.item_weeks(self.clean))
 
     @cached_property
     def end(self) -> Column:
@@ -47,8 +54,9 @@ class LaunchData:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return sales.monthly_actuals(self.weeks, self.launches, self.t.weekly_stock,
-                                     self.t.product_catalog, self.end)
+        """Monthly actuals, checkpointed: curves, totals and backtests all read them."""
+        return self.ws.cut_lineage(sales.monthly_actuals(
+            self.weeks, self.launches, self.t.weekly_stock, self.t.product_catalog, self.end))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -105,7 +113,8 @@ class LaunchData:
 
     @cached_property
     def ratios(self) -> DataFrame:
-        return analogs.blend_ratios(self.new_queries, self.candidates)
+        """Blend ratios, checkpointed so the analog search runs once per job."""
+        return self.ws.cut_lineage(analogs.blend_ratios(self.new_queries, self.candidates))
 
     @cached_property
     def signatures(self) -> DataFrame:
@@ -131,7 +140,9 @@ class LaunchData:
 
     @cached_property
     def history_ratios(self) -> DataFrame:
-        return analogs.blend_ratios(self.history_queries, self.candidates, exclude_self=True)
+        """Backtest blend ratios (no item is its own analog), checkpointed."""
+        return self.ws.cut_lineage(
+            analogs.blend_ratios(self.history_queries, self.candidates, exclude_self=True))
 
     @cached_property
     def history_signatures(self) -> DataFrame:
