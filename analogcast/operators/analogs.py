@@ -56,16 +56,23 @@ def blend_ratios(queries: DataFrame, candidates: DataFrame, k: int = K,
     j = (top.join(queries.select("query_id", "query_description"), "query_id")
          .join(candidates.select("cand_id", "title", "description"), "cand_id"))
     ai = token_cosine(token_set("query_description"), token_set("description"))
-    s = F.greatest(F.coalesce(F.col("ai_similarity"), F.lit(0.0)), F.lit(0.0))
-    total = F.sum(s).over(Window.partitionBy("query_id"))
-    return (j.withColumn("ai_similarity", ai)
-            .withColumn("blend_ratio", F.try_divide(100.0 * s, F.when(total != 0, total)))
+    return (with_blend_ratio(j.withColumn("ai_similarity", ai), "query_id")
             .select(F.col("query_id").alias("query_product_id"),
                     F.col("cand_id").alias("matched_product_id"), "rank", "title", "description",
                     F.col("score").alias("match_score"), "ai_similarity", "query_description",
                     "blend_ratio"))
 
 
+def with_blend_ratio(df: DataFrame, query: str = "query_product_id") -> DataFrame:
+    """Adds ``blend_ratio = 100 * s / sum(s)`` per query, ``s = max(ai_similarity, 0)``.
+
+    A null similarity counts as 0; the ratio is null when the query's sum is 0.
+    """
+    s = F.greatest(F.coalesce(F.col("ai_similarity"), F.lit(0.0)), F.lit(0.0))
+    total = F.sum(s).over(Window.partitionBy(query))
+    return df.withColumn("blend_ratio", F.try_divide(100.0 * s, F.when(total != 0, total)))
+
+
 def global_blend_weights(ratios: DataFrame) -> DataFrame:
     """Each pair's share of all text similarity in the whole match table, as a fraction.
 
