@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 
 def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
-    """Adds ``cluster_id`` (nearest centre, ties to the lower id) and ``sq_dist``."""
-    v = F.col("vec")
+    """Adds ``cluster_id`` (nearest centre, ties to the lower id) and ``sq_dist``.
+
+    The distances are one SQL expression over literal centres, parsed once.
+    """
     cands = []
     for j, c in enumerate(centers):
-        cv = F.array(*[F.lit(float(x)) for x in c])
-        d = F.aggregate(F.zip_with(v, cv, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
-        cands.append(F.struct(d.alias("d"), F.lit(j).alias("j")))
-    best = F.array_min(F.array(*cands))
+        lit = "array(" + ", ".join(f"{float(x)!r}D" for x in c) + ")"
+        d = f"aggregate(zip_with(vec, {lit}, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x)"
+        cands.append(f"named_struct('d', {d}, 'j', {j})")
+    best = F.expr(f"array_min(array({', '.join(cands)}))")
     return points.withColumn("_best", best).select(
         "*", F.col("_best.j").alias("cluster_id"), F.col("_best.d").alias("sq_dist")).drop("_best")
 

@@ -14,9 +14,10 @@ A final window over at most ``k x blocks`` rows per query picks the result.
 * With ``keys`` the same machinery restricts each query to candidates that
   share a blocking key (LSH buckets for approximate search).
 
-Ranking is by score rounded to 9 decimals, descending, then candidate id. The
-block kernel keeps every candidate within 1e-9 of the k-th score, so the final
-ranking, done in Spark on Spark-computed scores, is exact.
+Ranking is by score rounded to 9 decimals, descending, then candidate id.
+Scores are float64 cosines (or exact token-set cosines) from the kernel. The
+kernel keeps every candidate within 1e-9 of a block's k-th score, so rounding
+differences between engines cannot drop a candidate before the final window.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from analogcast.functions.text import token_cosine
-from analogcast.functions.vectors import cosine
 
 # Attributes a hint may constrain; hints on anything else are ignored.
 HINT_ATTRIBUTES = ["brand", "category", "subcategory", "gender", "season", "fit", "color",
@@ -167,16 +166,39 @@ def _constrained_kernel(k: int):
     return run
 
 
+def _per_block(kernel, group_cols: list[str]):
+    """Run a block kernel on every block pair packed into one co-group call."""
+    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return _frame([], [], [])
+        cands = {k: part for k, part in c.groupby(group_cols, sort=False)}
+        outs = [kernel(part, cands[k]) for k, part in q.groupby(group_cols, sort=False) if k in cands]
+        outs = [o for o in outs if not o.empty]
+        return pd.concat(outs, ignore_index=True) if outs else _frame([], [], [])
+    return run
+
+
 def _blocked(queries: DataFrame, candidates: DataFrame, kernel, keys: list[str],
              query_block: int, cand_block: int) -> DataFrame:
-    """Co-group queries and candidates in bounded blocks per key and run ``kernel``."""
+    """Co-group queries and candidates in bounded blocks per key and run ``kernel``.
+
+    Every key group is cut into blocks of at most ``query_block`` queries and
+    ``cand_block`` candidates; a hot key simply gets more blocks. Block pairs
+    are then packed into co-groups of about ``cand_block`` candidate rows, so
+    many small buckets share one Python call while no call grows with the data.
+    """
     keys = keys or ["_all"]
     if keys == ["_all"]:
         queries = queries.withColumn("_all", F.lit(0))
         candidates = candidates.withColumn("_all", F.lit(0))
-    cn = candidates.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / cand_block).cast("int").alias("_ncb"))
-    qn = queries.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / query_block).cast("int").alias("_nqb"))
-    sizes = cn.join(qn, keys)
+    cn = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nc"))
+    qn = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
+    sizes = (cn.join(qn, keys)
+             .withColumn("_ncb", F.ceil(F.col("_nc") / cand_block).cast("int"))
+             .withColumn("_nqb", F.ceil(F.col("_nq") / query_block).cast("int")))
+    replicated = sizes.agg(F.sum(F.col("_nc") * F.col("_nqb"))).scalar()
+    packs = F.greatest(F.lit(1), F.ceil(replicated / cand_block)).cast("int")
+    sizes = sizes.select(*keys, "_ncb", "_nqb")
     q = (queries.join(sizes, keys)
          .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_nqb")).cast("int"))
          .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)))
@@ -185,8 +207,19 @@ def _blocked(queries: DataFrame, candidates: DataFrame, kernel, keys: list[str],
          .withColumn("_cb", F.pmod(F.xxhash64("cand_id"), F.col("_ncb")).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
          .drop("_nqb", "_ncb"))
-    group = [*keys, "_qb", "_cb"]
-    return q.groupBy(*group).cogroup(c.groupBy(*group)).applyInPandas(kernel, schema=_KERNEL_OUT)
+    block = [*keys, "_qb", "_cb"]
+    pack = F.pmod(F.xxhash64(*[F.col(x) for x in block]), packs)
+    q = q.withColumn("_pack", pack)
+    c = c.withColumn("_pack", pack)
+    return (q.groupBy("_pack").cogroup(c.groupBy("_pack"))
+            .applyInPandas(_per_block(kernel, block), schema=_KERNEL_OUT))
+
+
+def _best_pairs(hits: DataFrame) -> DataFrame:
+    """One row per (query, candidate) found by any block, as the approximate path
+    may meet a pair in several hash tables."""
+    return hits.groupBy("query_id", "cand_id").agg(F.max("score").alias("score"),
+                                                   F.max("soft").alias("soft"))
 
 
 def _rank(pairs: DataFrame, k: int, soft: bool = False) -> DataFrame:
@@ -212,11 +245,7 @@ def vector_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
     cv = candidates.select("cand_id", F.col("cvec").cast("array<double>").alias("cvec"),
                            *(keys or []))
     hits = _blocked(qv, cv, _cosine_kernel(k, exclude_self), keys or [], query_block, cand_block)
-    pairs = hits.select("query_id", "cand_id").distinct()
-    scored = (pairs.join(queries.select("query_id", "qvec"), "query_id")
-              .join(candidates.select("cand_id", "cvec"), "cand_id")
-              .select("query_id", "cand_id", cosine("qvec", "cvec").alias("score")))
-    return _rank(scored, k).select("query_id", "cand_id", "rank", "score")
+    return _rank(_best_pairs(hits), k).select("query_id", "cand_id", "rank", "score")
 
 
 def token_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
@@ -230,10 +259,7 @@ def token_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
     q = queries.filter(F.size("qtokens") > 0).select("query_id", "qtokens")
     c = candidates.filter(F.size("ctokens") > 0).select("cand_id", "ctokens")
     hits = _blocked(q, c, _token_kernel(k), [], query_block, cand_block)
-    scored = (hits.select("query_id", "cand_id").distinct()
-              .join(q, "query_id").join(c, "cand_id")
-              .select("query_id", "cand_id", token_cosine("qtokens", "ctokens").alias("score")))
-    return _rank(scored, k).select("query_id", "cand_id", "rank", "score")
+    return _rank(_best_pairs(hits), k).select("query_id", "cand_id", "rank", "score")
 
 
 def constrained_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
@@ -250,11 +276,7 @@ def constrained_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
     cv = candidates.select("cand_id", F.col("cvec").cast("array<double>").alias("cvec"),
                            *HINT_ATTRIBUTES)
     hits = _blocked(qv, cv, _constrained_kernel(k), [], query_block, cand_block)
-    pairs = hits.select("query_id", "cand_id", "soft").distinct()
-    scored = (pairs.join(queries.select("query_id", "qvec"), "query_id")
-              .join(candidates.select("cand_id", "cvec"), "cand_id")
-              .select("query_id", "cand_id", "soft", cosine("qvec", "cvec").alias("score")))
-    return (_rank(scored, k, soft=True)
+    return (_rank(_best_pairs(hits), k, soft=True)
             .select("query_id", "cand_id", "rank", F.col("soft").alias("soft_matches"), "score"))
 
 
@@ -265,25 +287,32 @@ def hyperplanes(dim: int, tables: int, bits: int, seed: int = 7) -> list[list[li
     return planes.tolist()
 
 
+def _code_udf(planes: list[list[list[float]]]):
+    """Vectorised sign-LSH codes: one matrix product per Arrow batch."""
+    p = np.asarray(planes, dtype=np.float64)
+    tables, bits, dim = p.shape
+    flat = p.reshape(tables * bits, dim).T
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def codes(vecs: pd.Series) -> pd.Series:
+        if len(vecs) == 0:
+            return pd.Series([], dtype=object)
+        m = np.vstack([np.asarray(v, dtype=np.float64) for v in vecs])
+        signs = (m @ flat >= 0).reshape(len(vecs), tables, bits)
+        out = (signs * weights).sum(axis=2).astype(np.int32)
+        return pd.Series(list(out))
+    return codes
+
+
 def lsh_buckets(df: DataFrame, vec: str, planes: list[list[list[float]]]) -> DataFrame:
     """One row per input row and hash table, with the row's sign-LSH bucket code.
 
-    Codes are computed with array expressions in the JVM: bit ``b`` of table
-    ``t`` is whether the vector lies on the positive side of plane ``(t, b)``.
+    Bit ``b`` of table ``t`` is whether the vector lies on the positive side of
+    plane ``(t, b)``.
     """
-    bits = len(planes[0])
-    v = F.col(vec).cast("array<double>")
-    codes = []
-    for tbl in planes:
-        code = F.lit(0)
-        for b, plane in enumerate(tbl):
-            p = F.array(*[F.lit(float(x)) for x in plane])
-            d = F.aggregate(F.zip_with(v, p, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-            code = code + F.when(d >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        codes.append(code)
-    table = F.posexplode(F.array(*codes))
-    out = df.select("*", table.alias("lsh_table", "lsh_code"))
-    return out.withColumn("lsh_bits", F.lit(bits))
+    codes = _code_udf(planes)(F.col(vec).cast("array<double>"))
+    return df.select("*", F.posexplode(codes).alias("lsh_table", "lsh_code"))
 
 
 def approx_vector_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
@@ -296,14 +325,10 @@ def approx_vector_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *
     ``tables / 2**bits`` of exact search. Returned scores are exact cosines.
     """
     planes = hyperplanes(dim, tables, bits, seed)
-    qb = lsh_buckets(queries.select("query_id", "qvec"), "qvec", planes).drop("lsh_bits")
-    cb = lsh_buckets(candidates.select("cand_id", "cvec"), "cvec", planes).drop("lsh_bits")
+    qb = lsh_buckets(queries.select("query_id", "qvec"), "qvec", planes)
+    cb = lsh_buckets(candidates.select("cand_id", "cvec"), "cvec", planes)
     qv = qb.select("query_id", F.col("qvec").cast("array<double>").alias("qvec"), "lsh_table", "lsh_code")
     cv = cb.select("cand_id", F.col("cvec").cast("array<double>").alias("cvec"), "lsh_table", "lsh_code")
     hits = _blocked(qv, cv, _cosine_kernel(k, exclude_self), ["lsh_table", "lsh_code"],
                     query_block, cand_block)
-    pairs = hits.select("query_id", "cand_id").distinct()
-    scored = (pairs.join(queries.select("query_id", "qvec"), "query_id")
-              .join(candidates.select("cand_id", "cvec"), "cand_id")
-              .select("query_id", "cand_id", cosine("qvec", "cvec").alias("score")))
-    return _rank(scored, k).select("query_id", "cand_id", "rank", "score")
+    return _rank(_best_pairs(hits), k).select("query_id", "cand_id", "rank", "score")

@@ -82,9 +82,16 @@ class Workspace:
         return os.path.join(self.root, "_stream_checkpoints", name)
 
     def cut_lineage(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-        checkpoint_dir(self.spark, self.root)
-        return df.checkpoint(eager=True)
+        """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+        One pass computes and writes it (an RDD checkpoint would compute it
+        twice), and later scans of it get column pruning and filter pushdown.
+        The folder is new for every call, so concurrent jobs never collide.
+        """
+        folder = os.path.join(_strip_scheme(checkpoint_dir(self.spark, self.root)), "tables",
+                              uuid.uuid4().hex)
+        df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.parquet(folder)
 
 
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
