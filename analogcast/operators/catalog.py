@@ -39,11 +39,25 @@ def current_vectors(vectors: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
 def latest_feed_events(feed: DataFrame) -> DataFrame:
     """One event per product: the greatest ``changed_at``, ties to the greater ``change_id``.
 
-    Repeated deliveries are first reduced to one per ``change_id``; arrival
-    order plays no part.
+    Repeated deliveries are first reduced to one per ``change_id``
+    (:func:`first_delivery`); arrival order plays no other part.
     """
-    events = _latest(feed, "change_id", ["received_at"]).select(*feed.columns)
-    return _latest(events, "product_id", ["changed_at", "change_id"]).select(*feed.columns)
+    return _latest(first_delivery(feed), "product_id", ["changed_at", "change_id"]).select(*feed.columns)
+
+
+def first_delivery(feed: DataFrame) -> DataFrame:
+    """One event per ``change_id``: its first delivery.
+
+    Repeated deliveries are copies; should two deliveries arrive at the same
+    moment with different content, the one with fewer nulls wins, then the
+    smaller values, so the choice never depends on partitioning.
+    """
+    attrs = [n for n, _ in CATALOG_ATTRIBUTES]
+    nulls = sum((F.col(a).isNull().cast("int") for a in attrs), F.lit(0))
+    others = [c for c in feed.columns if c != "change_id"]
+    order = F.struct(F.col("received_at"), nulls, *[F.col(c) for c in others])
+    best = feed.groupBy("change_id").agg(F.min_by(F.struct(*others), order).alias("_row"))
+    return best.select("change_id", *[F.col(f"_row.{c}").alias(c) for c in others]).select(*feed.columns)
 
 
 def apply_feed(catalog: DataFrame, feed: DataFrame) -> DataFrame:

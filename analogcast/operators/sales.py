@@ -29,12 +29,18 @@ REASONS = ("null_units", "unknown_item", "unknown_store")
 def first_deliveries(pos: DataFrame) -> DataFrame:
     """One row per ``txn_line_id``: the copy with the earliest ``received_at``.
 
-    Copies of a line agree in every column but ``received_at``, so grouping
-    on all other columns keeps one row per line id. It is a hash aggregation
-    with fixed-width buffers, cheaper than a sort-based ``min_by``.
+    Copies normally agree in every other column; should two arrive at the
+    same moment with different content, the one with fewer nulls wins, then
+    the smaller values, so the result never depends on partitioning. The
+    aggregation is keyed on the near-unique line id, so it spreads evenly
+    however skewed items or stores are.
     """
-    keys = [c for c in pos.columns if c != "received_at"]
-    return pos.groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*pos.columns)
+    others = [c for c in pos.columns if c not in ("txn_line_id", "received_at")]
+    nulls = sum((F.col(c).isNull().cast("int") for c in others), F.lit(0))
+    order = F.struct(F.col("received_at"), nulls, *[F.col(c) for c in others])
+    kept = pos.groupBy("txn_line_id").agg(F.min_by(F.struct(*others, "received_at"), order).alias("_row"))
+    return kept.select("txn_line_id", *[F.col(f"_row.{c}").alias(c) for c in others],
+                       F.col("_row.received_at").alias("received_at")).select(*pos.columns)
 
 
 def with_rejection_reason(lines: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
 -- Clean sale lines: the earliest copy of each line, with a known item, store and units.
 dedup AS (
-    SELECT txn_line_id, store_id, item_id, sold_at, units, unit_price, promo_code,
-           min(received_at) AS received_at
-    FROM pos_transactions
-    GROUP BY ALL
+    SELECT * EXCLUDE (rn)
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY txn_line_id
+              ORDER BY received_at,
+                       (store_id IS NULL)::INT + (item_id IS NULL)::INT + (sold_at IS NULL)::INT
+                       + (units IS NULL)::INT + (unit_price IS NULL)::INT + (promo_code IS NULL)::INT,
+                       store_id NULLS FIRST, item_id NULLS FIRST, sold_at NULLS FIRST, units NULLS FIRST,
+                       unit_price NULLS FIRST, promo_code NULLS FIRST) AS rn
+          FROM pos_transactions)
+    WHERE rn = 1
 ),
 clean AS (
     SELECT d.*, CAST(d.sold_at AS DATE) AS sale_date

@@ -1,6 +1,18 @@
 WITH events AS (
     SELECT * EXCLUDE (rn)
-    FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) AS rn FROM catalog_feed)
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY change_id
+              ORDER BY received_at,
+                       (style_code IS NULL)::INT + (brand IS NULL)::INT + (title IS NULL)::INT
+                       + (category IS NULL)::INT + (subcategory IS NULL)::INT + (gender IS NULL)::INT
+                       + (season IS NULL)::INT + (fit IS NULL)::INT + (color IS NULL)::INT
+                       + (material IS NULL)::INT + (price_tier IS NULL)::INT + (msrp IS NULL)::INT
+                       + (description IS NULL)::INT,
+                       product_id, change_type, changed_at, style_code NULLS FIRST, brand NULLS FIRST,
+                       title NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, gender NULLS FIRST,
+                       season NULLS FIRST, fit NULLS FIRST, color NULLS FIRST, material NULLS FIRST,
+                       price_tier NULLS FIRST, msrp NULLS FIRST, description NULLS FIRST) AS rn
+          FROM catalog_feed)
     WHERE rn = 1
 ),
 latest AS (
