@@ -187,23 +187,30 @@ def _blocked(queries: DataFrame, candidates: DataFrame, kernel, keys: list[str],
     are then packed into co-groups of about ``cand_block`` candidate rows, so
     many small buckets share one Python call while no call grows with the data.
     """
-    keys = keys or ["_all"]
-    if keys == ["_all"]:
-        queries = queries.withColumn("_all", F.lit(0))
-        candidates = candidates.withColumn("_all", F.lit(0))
-    cn = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nc"))
-    qn = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
-    sizes = (cn.join(qn, keys)
-             .withColumn("_ncb", F.ceil(F.col("_nc") / cand_block).cast("int"))
-             .withColumn("_nqb", F.ceil(F.col("_nq") / query_block).cast("int")))
-    replicated = sizes.agg(F.sum(F.col("_nc") * F.col("_nqb"))).scalar()
+    if keys:
+        cn = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nc"))
+        qn = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
+        sizes = (cn.join(qn, keys)
+                 .withColumn("_ncb", F.ceil(F.col("_nc") / cand_block).cast("int"))
+                 .withColumn("_nqb", F.ceil(F.col("_nq") / query_block).cast("int")))
+        replicated = sizes.agg(F.sum(F.col("_nc") * F.col("_nqb"))).scalar()
+        sizes = sizes.select(*keys, "_ncb", "_nqb")
+        queries = queries.join(sizes, keys)
+        candidates = candidates.join(sizes, keys)
+    else:
+        nc = candidates.agg(F.count(F.lit(1))).scalar()
+        nq = queries.agg(F.count(F.lit(1))).scalar()
+        ncb = F.greatest(F.lit(1), F.ceil(nc / cand_block)).cast("int")
+        nqb = F.greatest(F.lit(1), F.ceil(nq / query_block)).cast("int")
+        replicated = nc * nqb
+        queries = queries.withColumn("_ncb", ncb).withColumn("_nqb", nqb)
+        candidates = candidates.withColumn("_ncb", ncb).withColumn("_nqb", nqb)
     packs = F.greatest(F.lit(1), F.ceil(replicated / cand_block)).cast("int")
-    sizes = sizes.select(*keys, "_ncb", "_nqb")
-    q = (queries.join(sizes, keys)
+    q = (queries
          .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_nqb")).cast("int"))
          .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)))
          .drop("_nqb", "_ncb"))
-    c = (candidates.join(sizes, keys)
+    c = (candidates
          .withColumn("_cb", F.pmod(F.xxhash64("cand_id"), F.col("_ncb")).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
          .drop("_nqb", "_ncb"))

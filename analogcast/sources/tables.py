@@ -12,6 +12,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,12 @@ class Workspace:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.path(name), "_SUCCESS"))
+        """Whether table ``name`` has been written (works on any Hadoop file system)."""
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
