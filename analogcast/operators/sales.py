@@ -73,8 +73,16 @@ def clean_lines(pos: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFr
 
 
 def quarantined_lines(pos: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:
-    """Rejected lines with the first rule each breaks."""
-    return (split_lines(pos, catalog, stores).filter(F.col("reason").isNotNull())
+    """Rejected lines (first delivery per line id) with the first rule each breaks.
+
+    A line's first delivery can only fail if some delivery of it fails, so
+    the raw deliveries are filtered first and only the few suspect line ids
+    are deduplicated: one filtered scan instead of a second full shuffle.
+    """
+    suspects = (with_rejection_reason(pos, catalog, stores)
+                .filter(F.col("reason").isNotNull()).select("txn_line_id").distinct())
+    firsts = first_deliveries(pos.join(suspects, "txn_line_id", "left_semi"))
+    return (with_rejection_reason(firsts, catalog, stores).filter(F.col("reason").isNotNull())
             .select("txn_line_id", "item_id", "store_id", "sold_at", "received_at", "reason"))
 
 

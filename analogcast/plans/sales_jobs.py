@@ -18,18 +18,17 @@ from analogcast.sources.tables import Workspace
 def ingest_pos_transactions(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Deduplicate and validate sale lines; write clean lines by sale month and a quarantine.
 
-    The deduplicated, flagged lines are materialised once in the shared
-    checkpoint folder, then split into the two tables. Both writes replace
-    whole tables, so a re-run or a resumed run leaves exactly one row per line.
+    The clean table takes one pass (scan, one shuffle on the line id, write);
+    the quarantine is derived from the rare failing deliveries alone. Both
+    writes replace whole tables, so a re-run or a resumed run leaves exactly
+    one row per line.
     """
     d = LaunchData(spark, data_dir, workspace)
-    flagged = sales.split_lines(d.t.pos_transactions, d.t.product_catalog, d.t.stores)
-    flagged = d.ws.cut_lineage(flagged)
-    clean = (flagged.filter(F.col("reason").isNull()).drop("reason")
-             .withColumn("sale_month", month_start("sale_date")))
-    d.ws.write(flagged.filter(F.col("reason").isNotNull())
-               .select("txn_line_id", "item_id", "store_id", "sold_at", "received_at", "reason"),
+    t = d.t
+    d.ws.write(sales.quarantined_lines(t.pos_transactions, t.product_catalog, t.stores),
                "quarantined_pos_lines")
+    clean = (sales.clean_lines(t.pos_transactions, t.product_catalog, t.stores)
+             .withColumn("sale_month", month_start("sale_date")))
     out = d.ws.write(clean, "clean_pos_lines", partition_by=["sale_month"])
     return out.drop("sale_month")
 
