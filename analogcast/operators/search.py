@@ -34,6 +34,7 @@ HINT_ATTRIBUTES = ["brand", "category", "subcategory", "gender", "season", "fit"
                    "material", "price_tier"]
 
 BAND = 1e-9
+MIN_QUERY_BLOCK = 64
 
 _KERNEL_OUT = T.StructType([
     T.StructField("query_id", T.StringType()),
@@ -197,15 +198,20 @@ def _blocked(queries: DataFrame, candidates: DataFrame, kernel, keys: list[str],
         sizes = sizes.select(*keys, "_ncb", "_nqb")
         queries = queries.join(sizes, keys)
         candidates = candidates.join(sizes, keys)
+        packs = F.greatest(F.lit(1), F.ceil(replicated / cand_block)).cast("int")
     else:
+        # Without a key every block pair is a real unit of work: give each its
+        # own co-group, and cut queries finer (down to MIN_QUERY_BLOCK) until
+        # there are enough pairs to keep every core busy.
         nc = candidates.agg(F.count(F.lit(1))).scalar()
         nq = queries.agg(F.count(F.lit(1))).scalar()
         ncb = F.greatest(F.lit(1), F.ceil(nc / cand_block)).cast("int")
-        nqb = F.greatest(F.lit(1), F.ceil(nq / query_block)).cast("int")
-        replicated = nc * nqb
+        wanted = F.ceil(F.lit(2 * queries.sparkSession.sparkContext.defaultParallelism) / ncb)
+        nqb = F.greatest(F.lit(1), F.ceil(nq / query_block),
+                         F.least(F.ceil(nq / MIN_QUERY_BLOCK), wanted)).cast("int")
         queries = queries.withColumn("_ncb", ncb).withColumn("_nqb", nqb)
         candidates = candidates.withColumn("_ncb", ncb).withColumn("_nqb", nqb)
-    packs = F.greatest(F.lit(1), F.ceil(replicated / cand_block)).cast("int")
+        packs = (ncb * nqb).cast("int")
     q = (queries
          .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_nqb")).cast("int"))
          .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)))

@@ -25,9 +25,9 @@ def build_blend_ratios(spark: SparkSession, data_dir: str, workspace: Workspace
 
     Writes the blend-ratio table and the new-products table it refers to.
     """
-    d = LaunchData(spark, data_dir, workspace)
+    d = LaunchData(spark, data_dir, workspace, save={"ratios": "blend_ratios"})
     d.ws.write(d.t.new_products, "new_products")
-    return d.ws.write(d.ratios, "blend_ratios")
+    return d.ratios
 
 
 def global_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +88,9 @@ def build_shape_signatures(spark: SparkSession, data_dir: str, workspace: Worksp
     The blend ratios are written first and both the category check report
     and the signatures read them back, so the analog search runs once.
     """
-    d = LaunchData(spark, data_dir, workspace)
-    ratios = d.ws.write(d.ratios, "blend_ratios")
-    d.ws.write(analogs.category_checks(ratios, d.t.new_products, d.t.product_catalog), "analog_checks")
-    return d.ws.write(signature.signatures(ratios, d.curves), "shape_signatures")
+    d = LaunchData(spark, data_dir, workspace, save={"ratios": "blend_ratios"})
+    d.ws.write(analogs.category_checks(d.ratios, d.t.new_products, d.t.product_catalog), "analog_checks")
+    return d.ws.write(signature.signatures(d.ratios, d.curves), "shape_signatures")
 
 
 def aligned_analog_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,20 @@ class LaunchData:
     sale lines.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
+                 save: dict[str, str] | None = None):
+        """``save`` maps a materialised frame (``weeks``, ``monthly``, ``ratios``,
+        ``history_ratios``) to a workspace table name: the frame is then written
+        once, as that named table, instead of to the checkpoint folder."""
         self.spark = spark
         self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
         self.ws = workspace or Workspace.for_data(spark, data_dir)
+        self.save = save or {}
+
+    def _keep(self, key: str, df: DataFrame) -> DataFrame:
+        name = self.save.get(key)
+        return self.ws.write(df, name) if name else self.ws.cut_lineage(df)
 
     # Sales -----------------------------------------------------------------
     @cached_property
@@ -42,7 +51,7 @@ class LaunchData:
     @cached_property
     def weeks(self) -> DataFrame:
         """Item-week roll-up, checkpointed: every series, launch and the data end read it."""
-        return self.ws.cut_lineage(sales.item_weeks(self.clean))
+        return self._keep("weeks", sales.item_weeks(self.clean))
 
     @cached_property
     def end(self) -> Column:
@@ -55,7 +64,7 @@ class LaunchData:
     @cached_property
     def monthly(self) -> DataFrame:
         """Monthly actuals, checkpointed: curves, totals and backtests all read them."""
-        return self.ws.cut_lineage(sales.monthly_actuals(
+        return self._keep("monthly", sales.monthly_actuals(
             self.weeks, self.launches, self.t.weekly_stock, self.t.product_catalog, self.end))
 
     @cached_property
@@ -114,7 +123,7 @@ class LaunchData:
     @cached_property
     def ratios(self) -> DataFrame:
         """Blend ratios, checkpointed so the analog search runs once per job."""
-        return self.ws.cut_lineage(analogs.blend_ratios(self.new_queries, self.candidates))
+        return self._keep("ratios", analogs.blend_ratios(self.new_queries, self.candidates))
 
     @cached_property
     def signatures(self) -> DataFrame:
@@ -141,8 +150,8 @@ class LaunchData:
     @cached_property
     def history_ratios(self) -> DataFrame:
         """Backtest blend ratios (no item is its own analog), checkpointed."""
-        return self.ws.cut_lineage(
-            analogs.blend_ratios(self.history_queries, self.candidates, exclude_self=True))
+        return self._keep("history_ratios",
+                          analogs.blend_ratios(self.history_queries, self.candidates, exclude_self=True))
 
     @cached_property
     def history_signatures(self) -> DataFrame:

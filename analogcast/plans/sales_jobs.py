@@ -52,8 +52,8 @@ def weekly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_monthly_actuals(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Monthly actuals of each launched item's first six months; writes the table."""
-    d = LaunchData(spark, data_dir, workspace)
-    return d.ws.write(d.monthly, "monthly_actuals")
+    d = LaunchData(spark, data_dir, workspace, save={"monthly": "monthly_actuals"})
+    return d.monthly
 
 
 def build_fiscal_actuals(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
