@@ -200,3 +200,31 @@ def category_checks(ratios: DataFrame, new_products: DataFrame, catalog: DataFra
     return out.select("query_product_id", F.col("n_analogs").cast("bigint"),
                       F.col("n_same").cast("bigint"), (F.col("n_same") >= 1).alias("passed_any"),
                       (F.col("n_same") == F.col("n_analogs")).alias("passed_all"))
+
+
+def category_flags(ratios: DataFrame, new_products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The four category flags of each query over its same-category analog pairs.
+
+    Pairs are analogs whose folded category and subcategory equal the query's.
+    ``product_category_count_match`` and ``product_subcategory_count_match``
+    compare the number of distinct values on the two sides of those pairs;
+    ``category_match`` and ``subcategory_match`` say whether all values agree.
+    A query without such pairs gets all four flags false.
+    """
+    q = new_products.select(F.col("new_product_id").alias("query_product_id"),
+                            _fold(F.col("category")).alias("q_cat"), _fold(F.col("subcategory")).alias("q_sub"))
+    a = catalog.select(F.col("product_id").alias("matched_product_id"),
+                       _fold(F.col("category")).alias("a_cat"), _fold(F.col("subcategory")).alias("a_sub"))
+    pairs = (ratios.select("query_product_id", "matched_product_id")
+             .join(q, "query_product_id").join(a, "matched_product_id")
+             .filter((F.col("q_cat") == F.col("a_cat")) & (F.col("q_sub") == F.col("a_sub"))))
+    flags = pairs.groupBy("query_product_id").agg(
+        (F.count_distinct("q_cat") == F.count_distinct("a_cat")).alias("product_category_count_match"),
+        (F.count_distinct("q_sub") == F.count_distinct("a_sub")).alias("product_subcategory_count_match"),
+        F.bool_and(F.col("q_cat") == F.col("a_cat")).alias("category_match"),
+        F.bool_and(F.col("q_sub") == F.col("a_sub")).alias("subcategory_match"))
+    queries = ratios.select("query_product_id").distinct()
+    cols = ["product_category_count_match", "product_subcategory_count_match", "category_match",
+            "subcategory_match"]
+    return queries.join(flags, "query_product_id", "left").select(
+        "query_product_id", *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in cols])

@@ -82,6 +82,12 @@ def analog_category_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analogs.category_checks(d.ratios, d.t.new_products, d.t.product_catalog)
 
 
+def analog_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four category flags per new product over its same-category analog pairs."""
+    d = LaunchData(spark, data_dir)
+    return analogs.category_flags(d.ratios, d.t.new_products, d.t.product_catalog)
+
+
 def build_shape_signatures(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Six-month launch curve of every new product from its analogs' aligned sales.
 
