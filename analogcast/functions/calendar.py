@@ -21,7 +21,7 @@ FISCAL_ANCHOR_YEAR = 2025
 # First week index w (0-based within a 52-week year) of each 4-4-5 period 1 to 12.
 PERIOD_FIRST_WEEK = [0, 4, 8, 13, 17, 21, 26, 30, 34, 39, 43, 47]
 
-# The week-number rule of the original signature job counts weeks from this day.
+# The legacy week-number rule counts weeks from this day, whatever the year.
 WEEK_RULE_ORIGIN = dt.date(2024, 1, 1)
 
 
@@ -75,7 +75,7 @@ def next_monday_on_or_after(d: ColumnOrName) -> Column:
 
 
 def week_rule_launch_month(week: ColumnOrName) -> Column:
-    """Launch month by the original week-number rule.
+    """Launch month by the legacy week-number rule.
 
     The month of ``2024-01-01 + 7 * (week - 1)`` days: weeks count from 1 January
     2024 whatever the plan's year, and nothing is range checked, so week 53
@@ -86,7 +86,7 @@ def week_rule_launch_month(week: ColumnOrName) -> Column:
 
 
 def week_rule_month_offset(month: ColumnOrName, launch_month: ColumnOrName) -> Column:
-    """Month offset by the original wrap rule, kept exactly.
+    """Month offset by the legacy six-month wrap rule, kept exactly.
 
     ``month + 12 - launch`` when ``launch - month > 6``, else ``month - launch``.
     It is only right for offsets 0 to 5; a launch in October observed in April

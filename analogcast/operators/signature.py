@@ -107,7 +107,7 @@ def subcategory_curves(curves: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def week_rule_alignment(monthly: DataFrame, plans: DataFrame) -> DataFrame:
-    """Monthly actuals aligned by the original week-number rule, flaws kept.
+    """Monthly actuals aligned by the legacy week-number rule, flaws kept.
 
     ``min_launch_month`` comes from the plan's ISO week counted from
     1 January 2024, and the offset uses the six-month wrap rule.

@@ -10,14 +10,14 @@ from analogcast.plans.context import LaunchData
 from analogcast.sources.readers import read_table
 from analogcast.sources.tables import Workspace, row_counts
 
-# Raw tables loaded as they are by the reference-table ingest, in report order.
+# Dimension and plan tables loaded as they are by the ingest, in report order.
 REFERENCE_TABLES = ["stores", "product_catalog", "new_products", "launch_plans",
                     "description_vectors", "weekly_stock", "fiscal_years"]
 
 
 def ingest_reference_tables(spark: SparkSession, data_dir: str,
                             workspace: Workspace | None = None) -> DataFrame:
-    """Load the reference tables under declared schemas, replace the named tables, count rows.
+    """Load the dimension and plan tables under declared schemas, replace the named tables, count rows.
 
     Each table is type-checked against its declared schema, so a column of
     another type fails the job. The catalog keeps its previous snapshot and a

@@ -103,7 +103,7 @@ def fiscal_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_by_launch_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly actuals aligned by the planned ISO week with the original week rule."""
+    """Monthly actuals aligned by the planned ISO week with the legacy week-number rule."""
     d = LaunchData(spark, data_dir)
     return signature.week_rule_alignment(d.monthly, d.plans)
 
