@@ -47,8 +47,7 @@ def signatures(ratios: DataFrame, curves: DataFrame, horizon: int = HORIZON) ->
     j = w.join(curves, "item_id")
     contrib = F.col("share") * F.col("blend_ratio") / 100.0
     blended = (j.groupBy("query_product_id", "normalized_month")
-               .agg(F.coalesce(F.sum(contrib), F.lit(0.0)).alias("blended_pct_of_6m"),
-                    F.count_distinct("item_id").alias("n_analogs")))
+               .agg(F.coalesce(F.sum(contrib), F.lit(0.0)).alias("blended_pct_of_6m")))
     n = (j.groupBy("query_product_id").agg(F.count_distinct("item_id").alias("n_all")))
     total = F.sum("blended_pct_of_6m").over(Window.partitionBy("query_product_id"))
     out = (blended.join(n, "query_product_id")
