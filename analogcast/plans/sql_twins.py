@@ -28,6 +28,10 @@ SQL_FILES: dict[str, str] = {
     "apply_catalog_feed": "applied_catalog.sql",
     "build_blend_ratios": "blend_ratios.sql",
     "build_shape_signatures": "shape_signatures.sql",
+    "weekly_item_sales": "weekly_series.sql",
+    "align_by_launch_week": "week_rule_alignment.sql",
+    "check_contiguous_offsets": "contiguity.sql",
+    "parse_constraints": "hints.sql",
 }
 
 _PARTS = {"clean_lines": "_clean_lines.sql", "blend_ratios": "_blend_ratios.sql"}
