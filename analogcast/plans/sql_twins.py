@@ -32,9 +32,15 @@ SQL_FILES: dict[str, str] = {
     "align_by_launch_week": "week_rule_alignment.sql",
     "check_contiguous_offsets": "contiguity.sql",
     "parse_constraints": "hints.sql",
+    "excluded_analogs": "excluded_pairs.sql",
+    "predict_scale_fallback": "fallback_scale.sql",
+    "analog_category_checks": "category_checks.sql",
+    "aligned_analog_history": "aligned_history.sql",
+    "subcategory_launch_curves": "subcategory_curves.sql",
 }
 
-_PARTS = {"clean_lines": "_clean_lines.sql", "blend_ratios": "_blend_ratios.sql"}
+_PARTS = {"clean_lines": "_clean_lines.sql", "blend_ratios": "_blend_ratios.sql",
+          "analog_status": "_analog_status.sql"}
 
 
 def _read(file_name: str) -> str:
