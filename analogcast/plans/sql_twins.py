@@ -37,6 +37,9 @@ SQL_FILES: dict[str, str] = {
     "analog_category_checks": "category_checks.sql",
     "aligned_analog_history": "aligned_history.sql",
     "subcategory_launch_curves": "subcategory_curves.sql",
+    "build_fiscal_actuals": "fiscal_actuals.sql",
+    "text_top_k_analogs": "text_top_k.sql",
+    "forecast_new_products_monthly": "new_product_forecast.sql",
 }
 
 _PARTS = {"clean_lines": "_clean_lines.sql", "blend_ratios": "_blend_ratios.sql",
