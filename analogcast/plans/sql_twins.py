@@ -40,6 +40,8 @@ SQL_FILES: dict[str, str] = {
     "build_fiscal_actuals": "fiscal_actuals.sql",
     "text_top_k_analogs": "text_top_k.sql",
     "forecast_new_products_monthly": "new_product_forecast.sql",
+    "global_blend_weights": "global_weights.sql",
+    "catalog_changes": "catalog_changes.sql",
 }
 
 _PARTS = {"clean_lines": "_clean_lines.sql", "blend_ratios": "_blend_ratios.sql",
