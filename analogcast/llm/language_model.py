@@ -27,7 +27,8 @@ HEAD = 200_000  # frequent words that every task knows; the others are looked up
 SINGLE, BINS = 96, 31  # classes of one word, and classes by frequency
 CLASSES = SINGLE + BINS + 1
 HIDDEN = 24
-LANES, WINDOW, RATE = 128, 20, 0.01
+LANES, WINDOW, RATE = 512, 20, 0.01
+MIN_STEPS = 50  # a short stream is read in fewer lanes, so that the network still learns
 SMOOTH = 0.1
 CHUNK = 16_000_000
 
@@ -156,7 +157,7 @@ class Vocabulary:
 
 def train_here(network: Network, classes: np.ndarray, closing: int) -> None:
     """Read a stream of closed texts once, in parallel lanes with states carried along."""
-    lanes = min(LANES, max(1, len(classes) // WINDOW))
+    lanes = min(LANES, len(classes) // (WINDOW * MIN_STEPS) + 1)
     length = (len(classes) - 1) // lanes
     if not length:
         return
@@ -173,7 +174,7 @@ def score_classes(network: Network, texts: list[np.ndarray], closing: int) -> li
     Texts are queued in lanes of similar length and read window by window, with
     each lane's state carried over.
     """
-    lanes: list[list[int]] = [[] for _ in range(min(LANES, len(texts)))]
+    lanes: list[list[int]] = [[] for _ in range(min(LANES, len(texts) // 4 + 1))]
     lengths = np.zeros(len(lanes), np.int64)
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
         lane = int(lengths.argmin())
