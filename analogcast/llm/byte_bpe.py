@@ -22,8 +22,8 @@ from analogcast.llm.common import add_columns, as_bytes
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pieces whose tokens a task remembers, and pieces that one query merges.
-REMEMBERED = 300_000
-PER_QUERY = 40_000
+REMEMBERED = 150_000
+PER_QUERY = 15_000
 
 # `pairs` holds every way to make a token from two others, so that a join finds
 # what may be merged. `best` packs the least rank of a piece and its leftmost
@@ -71,7 +71,7 @@ class Coder:
         self.known: dict[str, tuple[int, ...]] = {}
         pairs = [(a, b, rank) for token, rank in ranks.items() for i in range(1, len(token))
                  if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         first, second, rank = (pa.array(x, pa.int32()) for x in zip(*pairs)) if pairs else [pa.array([], pa.int32())] * 3
         self._table("pairs", first=first, second=second, rank=rank)
         self._table("vocabulary", token=pa.array(ranks.values(), pa.int32()), bytes=pa.array([t.decode("latin-1") for t in ranks]))

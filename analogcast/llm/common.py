@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Texts handed to one vectorised step of a task: bounds the memory of its arrays.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:

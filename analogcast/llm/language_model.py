@@ -11,6 +11,7 @@ state carried from window to window.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,13 +25,13 @@ from analogcast.llm.common import add_columns, as_bytes, chunks, saved
 
 END = b"\n"  # closes every text; no word can hold it
 HEAD = 200_000  # frequent words that every task knows; the others are looked up by a join
-SINGLE, BINS = 96, 31  # classes of one word, and classes by frequency
+SINGLE, BINS = 48, 15  # classes of one word, and classes by frequency
 CLASSES = SINGLE + BINS + 1
 HIDDEN = 24
 LANES, WINDOW, RATE = 512, 20, 0.01
 MIN_STEPS = 50  # a short stream is read in fewer lanes, so that the network still learns
 SMOOTH = 0.1
-CHUNK = 16_000_000
+CHUNK = 6_000_000
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -175,21 +176,24 @@ def score_classes(network: Network, texts: list[np.ndarray], closing: int) -> li
     each lane's state carried over.
     """
     lanes: list[list[int]] = [[] for _ in range(min(LANES, len(texts) // 4 + 1))]
-    lengths = np.zeros(len(lanes), np.int64)
+    queue = [(0, i) for i in range(len(lanes))]
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
-        lane = int(lengths.argmin())
+        length, lane = queue[0]
         lanes[lane].append(i)
-        lengths[lane] += len(texts[i])
-    grid = np.full((int(lengths.max(initial=0)), len(lanes)), closing, np.int64)
+        heapq.heapreplace(queue, (length + len(texts[i]), lane))
+    lengths, order = map(np.array, zip(*sorted(queue, reverse=True)))
+    lanes = [lanes[i] for i in order if lanes[i]]
+    grid = np.full((int(lengths[0]) + 1, len(lanes)), closing, np.int64)
     for j, lane in enumerate(lanes):
-        grid[:lengths[j], j] = np.concatenate([texts[i] for i in lane])
-    before = np.vstack([np.full((1, len(lanes)), closing), grid[:-1]]) if len(grid) else grid
-    found = np.empty(grid.shape, np.float64)
+        grid[1:lengths[j] + 1, j] = np.concatenate([texts[i] for i in lane])
+    found = np.empty((len(grid) - 1, len(lanes)))
     state = np.zeros((len(lanes), HIDDEN), np.float32)
-    for at in range(0, len(grid), 64):
-        states, _ = network.read(before[at:at + 64], state, closing)
-        state, part = states[-1], grid[at:at + 64]
-        found[at:at + 64] = network.log_probabilities(states, part)[0].reshape(part.shape)
+    for at in range(0, len(found), WINDOW):
+        on = int((lengths > at).sum())  # longer lanes come first, so finished ones drop off
+        targets = grid[at + 1:at + WINDOW + 1, :on]
+        states, _ = network.read(grid[at:at + len(targets), :on], state[:on], closing)
+        state = states[-1]
+        found[at:at + len(targets), :on] = network.log_probabilities(states, targets)[0].reshape(targets.shape)
     out = [0.0] * len(texts)
     for j, lane in enumerate(lanes):
         at = 0
