@@ -9,7 +9,6 @@ ordered aggregation puts tokens and decoded bytes together again.
 from __future__ import annotations
 
 import base64
-import functools
 import itertools
 
 import duckdb
@@ -21,9 +20,11 @@ from pyspark.sql import DataFrame
 from analogcast.llm.common import add_columns, as_bytes
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Pieces whose tokens a task remembers, and pieces that one query merges.
+# Pieces whose tokens a task remembers, bytes of text it codes at once, and pieces
+# that one query merges.
 REMEMBERED = 150_000
-PER_QUERY = 15_000
+CHUNK = 700_000
+PER_QUERY = 8_000
 
 # `pairs` holds every way to make a token from two others, so that a join finds
 # what may be merged. `best` packs the least rank of a piece and its leftmost
@@ -55,12 +56,6 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
 
 
-@functools.lru_cache(2)
-def coder(lines: bytes, pattern: str) -> Coder:
-    """The worker's coder for a rank file; later tasks use what it has learned."""
-    return Coder(parse_ranks(lines), pattern)
-
-
 class Coder:
     """Encodes and decodes texts with one rank table and split pattern."""
 
@@ -141,7 +136,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, text_col: str = "text", patte
         lines = f.read()
 
     def make():
-        own = coder(lines, pattern)
+        own = Coder(parse_ranks(lines), pattern)
 
         def compute(batch: pa.RecordBatch) -> dict[str, object]:
             ids = own.encode([t.decode("utf-8", "replace") for t in as_bytes(batch.column(text_col))])
@@ -150,4 +145,4 @@ def encode_texts(docs: DataFrame, ranks_file: str, text_col: str = "text", patte
         return compute
 
     columns = {"token_ids": "array<int>", "token_bytes": "binary", "decoded": "binary"}
-    return add_columns(docs, text_col, columns, make, keep_text)
+    return add_columns(docs, text_col, columns, make, keep_text, CHUNK)

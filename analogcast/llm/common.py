@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -66,6 +68,22 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str,
             yield batch.slice(start)
 
 
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task's function that returns its freed memory to the system when it ends.
+
+    Spark keeps Python workers for later tasks, and what the C library holds
+    back for them would count against the executor all the while.
+    """
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return tidied
+
+
 def add_columns(docs: DataFrame, text_col: str, columns: dict[str, str],
                 make: Callable[[], Callable[[pa.RecordBatch], dict[str, object]]],
                 keep_text: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -90,7 +108,7 @@ def add_columns(docs: DataFrame, text_col: str, columns: dict[str, str],
             yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *types])
 
     schema = T.StructType([docs.schema[c] for c in kept] + new)
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(tidy(run), schema)
 
 
 def _arrow(ddl: str) -> pa.DataType:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from analogcast.llm.common import add_columns, as_bytes, chunks, saved
+from analogcast.llm.common import add_columns, as_bytes, chunks, saved, tidy
 
 END = b"\n"  # closes every text; no word can hold it
 HEAD = 200_000  # frequent words that every task knows; the others are looked up by a join
@@ -242,7 +242,7 @@ def train(texts: DataFrame, slices: Column, vocabulary: Vocabulary) -> np.ndarra
                     [pa.array([n], pa.int64()), pa.array([network.weights.tobytes()], pa.binary())],
                     names=["n", "weights"])
         schema = "n long, weights binary"
-        folded = part.select("text").mapInArrow(run, schema).repartition(16).mapInArrow(_average, schema)
+        folded = part.select("text").mapInArrow(tidy(run), schema).repartition(16).mapInArrow(_average, schema)
         rows = [(r["n"], np.frombuffer(bytes(r["weights"]), "<f4")) for r in folded.collect()]
         if rows:
             weights = np.average([w for _, w in rows], 0, [n for n, _ in rows])
@@ -267,7 +267,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.drop(*names)
     crc = F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")))
     learned = docs.where(crc % 10 != 0).select(F.col(text_col).alias("text"), crc.alias("crc"))
-    counts = saved(learned.select("text").mapInArrow(_count_words, "word binary, n long")
+    counts = saved(learned.select("text").mapInArrow(tidy(_count_words), "word binary, n long")
                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.orderBy(F.desc("n"), "word").limit(head).toArrow()

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from analogcast.llm.common import CHUNK_BYTES, add_columns, as_bytes, chunks, merged, saved
+from analogcast.llm.common import CHUNK_BYTES, add_columns, as_bytes, chunks, merged, saved, tidy
 from analogcast.llm.suffixes import Hashes, sorted_suffixes
 
 GRAM = 16
@@ -203,7 +203,7 @@ def _window_rows(length: int):
 def _spans_by_row(texts: DataFrame, length: int, index_bytes: int) -> DataFrame:
     """``(_r1, _r2, spans)``: repeated spans of every text that has any."""
     stretch = "key long, digest long, windows long"
-    filed = saved(texts.mapInArrow(_filed(length), f"_r1 long, _r2 int, start long, windows long, "
+    filed = saved(texts.mapInArrow(tidy(_filed(length)), f"_r1 long, _r2 int, start long, windows long, "
                                                    f"key long, digest long, own boolean"), "stretches")
     again = (filed.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own"))
              .where("n > 1 or own").select("key"))
@@ -220,13 +220,13 @@ def _spans_by_row(texts: DataFrame, length: int, index_bytes: int) -> DataFrame:
               .groupBy(*_ROW)
               .agg(F.collect_list(F.struct("start", *_STRETCH, "copies", "crowded")).alias("wanted")))
     pieces = (texts.join(wanted, _ROW).select("text", "wanted")
-              .mapInArrow(_cut_pieces(length), f"{stretch}, copies long, crowded boolean, piece binary")
+              .mapInArrow(tidy(_cut_pieces(length)), f"{stretch}, copies long, crowded boolean, piece binary")
               .dropDuplicates(_STRETCH))
     pieces = saved(pieces, "pieces")
     indexed = (pieces.where("not crowded").repartition("key").sortWithinPartitions("key")
-               .mapInArrow(_indexed(length), f"{stretch}, spans array<long>"))
+               .mapInArrow(tidy(_indexed(length)), f"{stretch}, spans array<long>"))
     windows = (pieces.where("crowded").repartition(*_STRETCH)
-               .mapInArrow(_window_rows(length), f"{stretch}, copies long, at long, window long"))
+               .mapInArrow(tidy(_window_rows(length)), f"{stretch}, copies long, at long, window long"))
     twice = windows.groupBy("key", "window").agg(F.sum("copies").alias("n")).where("n > 1")
     by_window = (windows.join(twice, ["key", "window"]).groupBy(*_STRETCH)
                  .agg(F.flatten(F.collect_list(F.array("at", F.col("at") + length))).alias("spans")))

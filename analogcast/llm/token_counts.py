@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Callable, Iterator
 
@@ -11,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from analogcast.llm.common import as_bytes, chunks, new_folder
+from analogcast.llm.common import as_bytes, chunks, new_folder, tidy
 
 # SentencePiece writes spaces as this mark, so both count the same in a text.
 MARK = "▁"
@@ -31,9 +30,8 @@ def _json_counter(model: bytes) -> Callable[[list[str]], list[int]]:
     return lambda texts: [len(x.ids) for x in coder.encode_batch(texts, add_special_tokens=False)]
 
 
-@functools.lru_cache(2)
 def counter(model: bytes, kind: str) -> Callable[[list[str]], list[int]]:
-    """The worker's counting function for the content of a ``.model`` or ``.json`` file."""
+    """The counting function for the content of a ``.model`` or ``.json`` file."""
     return {"model": _piece_counter, "json": _json_counter}[kind](model)
 
 
@@ -96,9 +94,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None,
 
     stored = read_cache(docs, cache).where(F.col("tokenizer") == version)
     texts = keyed.select(F.col("_digest").alias("digest"), F.col("_text").alias("text"))
-    misses = (texts.mapInArrow(_distinct_here, "digest binary, text string").repartition("digest")
+    misses = (texts.mapInArrow(tidy(_distinct_here), "digest binary, text string").repartition("digest")
               .join(stored.select("digest"), "digest", "left_anti").select("digest", "text"))
-    misses.mapInArrow(encode, "tokenizer string, digest binary, n_tokens long").write.mode("append").parquet(cache)
+    misses.mapInArrow(tidy(encode), "tokenizer string, digest binary, n_tokens long").write.mode("append").parquet(cache)
     counts = (read_cache(docs, cache).where(F.col("tokenizer") == version)
               .groupBy(F.col("digest").alias("_digest")).agg(F.max("n_tokens").alias("n_tokens")))
     return (keyed.withColumn("n_bytes", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long"))

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from analogcast.llm.common import as_bytes, chunks, new_folder, saved
+from analogcast.llm.common import as_bytes, chunks, new_folder, saved, tidy
 
 # Payloads from this size on are stored once; equal ones refer to the first.
 MIN_REVISIT = 1000
@@ -186,7 +186,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in done], pa.string()),
                                           pa.array([x[1] for x in done], pa.int64())],
                                          names=["archive", "records"])
-    return saved(rows.mapInArrow(write, "archive string, records long"), "archives")
+    return saved(rows.mapInArrow(tidy(write), "archive string, records long"), "archives")
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
@@ -216,7 +216,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield batch_of(rows)
 
     files = max(1, min(archives.count(), 10_000))
-    return archives.select("archive").repartition(files, "archive").mapInArrow(read, schema)
+    return archives.select("archive").repartition(files, "archive").mapInArrow(tidy(read), schema)
 
 
 def archive_round_trip(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
