@@ -113,8 +113,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
 
     A phrase is ``window`` consecutive words of an item, or all words of a
     shorter one. New columns: ``n_words``, ``n_hit`` (words inside any
-    occurrence), ``hit_items`` (sorted ids as strings) and ``hit_spans`` (flat
-    ``[start, end, ...]`` byte offsets to remove).
+    occurrence), ``hit_items`` (sorted ids as strings), ``hit_spans`` (flat
+    ``[start, end, ...]`` byte offsets to remove) and, where the text is kept,
+    ``clean_text`` without them.
 
     Null and empty texts have no words. Items without words find nothing; items
     without an id are found but not listed. Each row is searched alone, so
@@ -123,8 +124,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     the documents once for each block.
     """
     columns = {"n_words": "long", "n_hit": "long", "hit_spans": "array<long>", "hit_items": "array<string>"}
+    docs = docs.drop(*columns, "clean_text")
+    if keep_text:
+        columns["clean_text"] = "string"
     rows = benchmark.select(F.col(item_col).cast("string"), item_text_col).toLocalIterator()
-    found = docs.drop(*columns)
+    found = docs
     for i, block in enumerate(_blocks(rows, block_bytes)):
         phrases = Phrases(block, window)
         if i:
@@ -132,14 +136,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
 
         def make(phrases=phrases, again=i > 0):
             def compute(batch: pa.RecordBatch) -> dict[str, object]:
-                results = phrases.find(as_bytes(batch.column(text_col)))
+                texts = as_bytes(batch.column(text_col))
+                results = phrases.find(texts)
                 if again:
                     before = zip(*(batch.column(c).to_pylist() for c in ("hit_spans", "hit_items")))
                     results = [_both(r, *b) for r, b in zip(results, before)]
-                    texts = as_bytes(batch.column(text_col))
                     results = [(n, len(_words_in(t, s)), s, items)
                                for t, (n, _, s, items) in zip(texts, results)]
-                return dict(zip(columns, map(list, zip(*results))))
+                made = dict(zip(columns, map(list, zip(*results))))
+                if keep_text:
+                    made["clean_text"] = [without_spans(t, r[2]) for t, r in zip(texts, results)]
+                return made
             return compute
         found = add_columns(found, text_col, columns, make)
     return found if keep_text else found.drop(text_col)
@@ -156,10 +163,7 @@ def _words_in(text: bytes, spans: list[int]) -> np.ndarray:
     return start[edge % 2 == 1]
 
 
-def without_spans(text: str | None, spans: list[int]) -> str | None:
-    """The text without the bytes in flat ``[start, end, ...]`` spans; null stays null."""
-    if not spans:
-        return text
-    data = text.encode()
-    edges = [0, *spans, len(data)]
-    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "ignore")
+def without_spans(text: bytes, spans: list[int]) -> str:
+    """The text without the bytes in flat ``[start, end, ...]`` spans."""
+    edges = [0, *spans, len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "ignore")

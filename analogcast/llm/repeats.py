@@ -244,7 +244,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A byte goes if it lies in a string of ``length`` bytes that also starts at
     any other place of any text, the same text included. New columns:
     ``kept_bytes`` (binary, since a cut may split a character) and
-    ``removed_spans`` (flat ``[start, end, ...]`` byte offsets, disjoint).
+    ``removed_spans`` (flat ``[start, end, ...]`` byte offsets, disjoint) and, where
+    the text is kept, ``kept_text`` without the rests of split characters.
 
     Null texts count as empty; texts shorter than ``length`` stay whole. Rows
     that repeat, with or without an id, are copies of each other and lose their
@@ -254,7 +255,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if length < 2 * GRAM:
         raise ValueError(f"length is at least {2 * GRAM}")
     row = {"_r1": F.xxhash64(id_col, text_col), "_r2": F.hash(text_col, id_col)}
-    keyed = docs.drop("kept_bytes", "removed_spans").withColumns(row)
+    keyed = docs.drop("kept_bytes", "removed_spans", "kept_text").withColumns(row)
     texts = keyed.select(*_ROW, F.coalesce(text_col, F.lit("")).alias("text"))
     spans = saved(_spans_by_row(texts, length, index_bytes), "spans")
 
@@ -266,9 +267,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 edges = [0, *cuts, len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(cuts)
-            return {"kept_bytes": kept, "removed_spans": removed}
+            return {"kept_bytes": kept, "removed_spans": removed,
+                    "kept_text": [k.decode("utf-8", "ignore") for k in kept] if keep_text else None}
         return compute
 
+    columns = {"kept_bytes": "binary", "removed_spans": "array<long>"}
+    if keep_text:
+        columns["kept_text"] = "string"
     joined = keyed.join(spans, _ROW, "left")
-    return add_columns(joined, text_col, {"kept_bytes": "binary", "removed_spans": "array<long>"}, make,
-                       keep_text).drop(*_ROW, "spans")
+    return add_columns(joined, text_col, columns, make, keep_text).drop(*_ROW, "spans")

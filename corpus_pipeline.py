@@ -6,13 +6,12 @@ one before it kept. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from analogcast.llm.byte_bpe import encode_texts
-from analogcast.llm.common import add_columns, saved
-from analogcast.llm.decontaminate import find_contamination, without_spans
+from analogcast.llm.common import saved
+from analogcast.llm.decontaminate import find_contamination
 from analogcast.llm.jobs import tokenizer_path
 from analogcast.llm.quality import quality_rules
 from analogcast.llm.repeats import remove_repeats
@@ -42,23 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of 200 bytes or more that stand elsewhere too; drop emptied documents."""
-    cut = remove_repeats(docs, length=200)
-    # A cut inside a character leaves bytes that are no text; they go as well.
-    cut = add_columns(cut, "text", {"_cut": "string"}, lambda: lambda batch: {
-        "_cut": [b.decode("utf-8", "ignore") for b in batch.column("kept_bytes").to_pylist()]})
-    return _with_text(cut.where("trim(_cut) <> ''"), docs.columns, "_cut")
+    cut = remove_repeats(docs, length=200).where("trim(kept_text) <> ''")
+    return _with_text(cut, docs.columns, "kept_text")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark phrases out of the documents."""
     found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-
-    def make():
-        def compute(batch: pa.RecordBatch) -> dict[str, object]:
-            return {"_cut": [without_spans(t, s) for t, s in zip(batch.column("text").to_pylist(),
-                                                                 batch.column("hit_spans").to_pylist())]}
-        return compute
-    return _with_text(add_columns(found, "text", {"_cut": "string"}, make), docs.columns, "_cut")
+    return _with_text(found, docs.columns, "clean_text")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
