@@ -37,12 +37,13 @@ def _means(assigned: DataFrame) -> dict[int, list[float]]:
     return {int(r["cluster_id"]): list(r["m"]) for r in rows}
 
 
-def kmeans(points: DataFrame, k: int = 10, seed: int = 11, max_steps: int = 100,
+def kmeans(points: DataFrame, k: int = 10, seed: int = 11, max_steps: int = 10_000,
            tol: float = 1e-12) -> DataFrame:
     """``product_id, cluster_id, distance`` for ``points(product_id, vec array<double>)``.
 
     The points are checkpointed once (the session needs a checkpoint folder),
-    so each Lloyd step rescans them instead of their whole lineage.
+    so each Lloyd step rescans them instead of their whole lineage. Steps go on
+    until no centroid moves; RuntimeError if that takes more than ``max_steps``.
     """
     pts = points.select("product_id", F.col("vec").cast("array<double>").alias("vec")).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(
@@ -62,6 +63,8 @@ def kmeans(points: DataFrame, k: int = 10, seed: int = 11, max_steps: int = 100,
         centers = new
         if shift <= tol and not missing:
             break
+    else:
+        raise RuntimeError(f"the clusters still move after {max_steps} steps")
     final = _assign(pts, centers)
     return final.select("product_id", F.col("cluster_id").cast("int"),
                         F.sqrt("sq_dist").alias("distance"))

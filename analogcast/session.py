@@ -6,6 +6,10 @@ read ``spark.sql.warehouse.dir`` and ``spark.checkpoint.dir`` from it.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -31,25 +35,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
-def ship_package(spark: SparkSession, folder: str) -> str:
-    """Zip this package into ``folder`` and add it to the session's Python path.
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers through Spark's own file server.
 
     The equivalent of ``spark-submit --py-files`` for a session that was
     started without the package installed on its workers.
     """
-    import os
-    import zipfile
-
-    import analogcast
-
-    pkg_dir = os.path.dirname(os.path.abspath(analogcast.__file__))
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "analogcast.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
-    return target
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="analogcast-")  # only the driver reads it
+    archive = shutil.make_archive(os.path.join(folder, "analogcast"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    spark.sparkContext.addPyFile(archive)

@@ -1,15 +1,16 @@
 """Named output tables and the shared folders jobs write to.
 
-A :class:`Workspace` is a folder of Parquet tables, one sub-folder per table.
-Writes replace the table and return a fresh scan of what was written, so a
-job's result is read back from storage instead of being recomputed, and the
-lineage behind it is cut.
+A :class:`Workspace` is a folder of named Parquet tables. Each write makes a new
+version in a folder of its own and publishes it when it is complete. Readers keep
+the version that they opened, so jobs that rewrite a table never disturb those
+that still read it. Old versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -60,29 +61,48 @@ class Workspace:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def new_version(self, name: str) -> str:
+        """A folder for the next version of ``name``; readers see it once it is published."""
+        return f"{self.path(name)}.versions/{time.time_ns():020}-{uuid.uuid4().hex[:8]}"
+
+    def _hadoop(self, path: str):
+        """The path and its file system, whichever one the cluster uses."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop, hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def publish(self, version: str) -> None:
+        marker, files = self._hadoop(f"{version}/_PUBLISHED")
+        files.create(marker, True).close()
+
+    def current(self, name: str) -> str:
+        """Folder of the newest published version, or the one that streams write in place."""
+        versions, files = self._hadoop(f"{self.path(name)}.versions")
+        found = [s.getPath().toString() for s in files.listStatus(versions)] if files.exists(versions) else []
+        for version in sorted(found, reverse=True):
+            if files.exists(self._hadoop(f"{version}/_PUBLISHED")[0]):
+                return version
+        return self.path(name)
+
     def exists(self, name: str) -> bool:
         """Whether table ``name`` has been written (works on any Hadoop file system)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.read(name).schema
         except AnalysisException:
             return False
         return True
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return a scan of the new table."""
-        writer = df.write.mode("overwrite").format("parquet")
+        """Publish ``df`` as the new version of ``name`` and return a scan of that version."""
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
-        out = self.read(name)
-        return out.select(*df.columns)
-
-    def scratch(self, prefix: str) -> str:
-        """A new folder name for intermediate data of one run, never reused."""
-        return os.path.join(self.root, "_scratch", f"{prefix}-{uuid.uuid4().hex[:12]}")
+        version = self.new_version(name)
+        writer.save(version)
+        self.publish(version)
+        return self.spark.read.parquet(version).select(*df.columns)
 
     def stream_checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "_stream_checkpoints", name)

@@ -56,3 +56,26 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and a
+
+
+def test_a_result_outlives_the_rewriting_of_its_table(spark, workspace):
+    first = workspace.write(spark.range(5), "numbers")
+    workspace.write(spark.range(7), "numbers")
+    assert first.count() == 5
+    assert workspace.read("numbers").count() == 7
+
+
+def test_an_unpublished_version_is_not_read(spark, workspace):
+    workspace.write(spark.range(5), "numbers")
+    spark.range(9).write.parquet(workspace.new_version("numbers"))
+    assert workspace.read("numbers").count() == 5
+
+
+def test_jobs_that_share_a_table_run_at_the_same_time(spark, workspace, data_root):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from analogcast.plans import model_jobs
+    jobs = [model_jobs.scale_features, model_jobs.fit_scale_model, model_jobs.forecast_with_model_scale]
+    with ThreadPoolExecutor(3) as pool:
+        counts = list(pool.map(lambda job: job(spark, f"{data_root}/sf0.001", workspace).count(), jobs))
+    assert all(counts)
