@@ -15,7 +15,7 @@ from analogcast.functions.calendar import month_start
 from analogcast.operators import sales
 from analogcast.sources.schemas import CLEAN_LINES, POS_TRANSACTIONS
 from analogcast.sources.tables import Workspace
-from analogcast.streaming.tables import read_or_empty
+from analogcast.streaming.tables import months_of, read_or_empty
 
 CLEAN_TABLE = "stream_clean_pos_lines"
 QUARANTINE_TABLE = "stream_quarantined_pos_lines"
@@ -49,29 +49,24 @@ def start_pos_ingest(spark: SparkSession, landing: str, catalog: DataFrame, stor
                      ws: Workspace, files_per_batch: int = 1) -> StreamingQuery:
     """Stream lines into the clean table and the quarantine, each line once.
 
-    Per micro-batch: keep the first copy of each line, validate it, and drop
-    lines already stored by an anti-join on ``(sale_month, txn_line_id)``;
-    copies share ``sold_at``, so the join reads only the sale months present
-    in the batch. A replayed batch finds its lines stored and adds nothing.
+    The first copy of a line to arrive decides whether it is clean; later copies
+    are dropped, also those of a rejected line. Clean copies share ``sold_at``, so
+    only the sale months of the batch are searched for them. A replayed batch
+    finds its lines stored and adds nothing.
     """
-    clean_schema = CLEAN_TABLE_SCHEMA
-    q_schema = QUARANTINE_SCHEMA
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        flagged = (sales.with_rejection_reason(sales.first_deliveries(batch), catalog, stores)
-                   .withColumn("sale_date", F.to_date("sold_at"))
-                   .withColumn("sale_month", month_start("sale_date")))
-        flagged = ws.cut_lineage(flagged)
-        stored = read_or_empty(spark, ws, CLEAN_TABLE, clean_schema).select("sale_month", "txn_line_id")
-        fresh = (flagged.filter(F.col("reason").isNull()).drop("reason")
-                 .join(stored, ["sale_month", "txn_line_id"], "left_anti"))
-        fresh.select(*[f.name for f in clean_schema.fields]).write.mode("append") \
-            .partitionBy("sale_month").parquet(ws.path(CLEAN_TABLE))
-        seen_q = read_or_empty(spark, ws, QUARANTINE_TABLE, q_schema).select("txn_line_id")
-        rejected = (flagged.filter(F.col("reason").isNotNull())
-                    .join(seen_q, "txn_line_id", "left_anti")
-                    .select("txn_line_id", "item_id", "store_id", "sold_at", "received_at", "reason"))
-        rejected.write.mode("append").parquet(ws.path(QUARANTINE_TABLE))
+        flagged = ws.cut_lineage(
+            sales.with_rejection_reason(sales.first_deliveries(batch), catalog, stores)
+            .withColumn("sale_date", F.to_date("sold_at"))
+            .withColumn("sale_month", month_start("sale_date")))
+        clean = (read_or_empty(spark, ws, CLEAN_TABLE, CLEAN_TABLE_SCHEMA)
+                 .filter(F.col("sale_month").isin(months_of(flagged, "sale_date"))).select("txn_line_id"))
+        rejected = read_or_empty(spark, ws, QUARANTINE_TABLE, QUARANTINE_SCHEMA).select("txn_line_id")
+        fresh = ws.cut_lineage(flagged.join(clean.unionByName(rejected), "txn_line_id", "left_anti"))
+        (fresh.filter(F.col("reason").isNull()).select(*CLEAN_TABLE_SCHEMA.names)
+         .write.mode("append").partitionBy("sale_month").parquet(ws.path(CLEAN_TABLE)))
+        (fresh.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names)
+         .write.mode("append").parquet(ws.path(QUARANTINE_TABLE)))
 
     return (_source(spark, landing, files_per_batch).writeStream
             .foreachBatch(merge)
@@ -95,7 +90,8 @@ def start_monthly_totals(spark: SparkSession, landing: str, catalog: DataFrame,
                          ws: Workspace, lateness: str = "14 days", files_per_batch: int = 1) -> StreamingQuery:
     """Keep weekly unit totals per item current, accepting lines up to ``lateness`` late.
 
-    ``sold_at`` is the event time. Copies are dropped within the watermark,
+    ``sold_at`` is the event time. Copies are dropped within the watermark
+    before lines are validated, so that a rejected line's later copies do not count;
     weeks are tumbling windows aligned on Mondays, and each micro-batch
     appends the updated totals with its batch id; the latest batch's value of
     a week is its current total, so a replayed batch changes nothing.
@@ -103,11 +99,11 @@ def start_monthly_totals(spark: SparkSession, landing: str, catalog: DataFrame,
     items = catalog.select(F.col("product_id").alias("item_id")).distinct()
     known = stores.select("store_id").distinct()
     lines = (_source(spark, landing, files_per_batch)
-             .filter(F.col("units").isNotNull())
-             .join(items, "item_id").join(known, "store_id")
              .withColumn("event_time", wall_clock_instant("sold_at"))
              .withWatermark("event_time", lateness)
-             .dropDuplicatesWithinWatermark(["txn_line_id"]))
+             .dropDuplicatesWithinWatermark(["txn_line_id"])
+             .filter(F.col("units").isNotNull())
+             .join(items, "item_id").join(known, "store_id"))
     weekly = (lines.groupBy("item_id", F.window("event_time", "7 days", "7 days", "4 days").alias("w"))
               .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines")))
 
