@@ -2,9 +2,9 @@
 
 Plan shape, chosen for very large line tables:
 
-* Repeated deliveries are removed by one aggregation keyed on the line.
-  Line ids are near unique, so this shuffle is evenly spread however skewed
-  items or stores are.
+* Repeated deliveries are removed in one shuffle keyed on the line. Line ids
+  are near unique, so it is evenly spread however skewed items or stores are,
+  and it carries only the columns that the job reads.
 * Everything downstream starts from :func:`item_weeks`, a partial-then-final
   aggregation to one row per item and sale week. Map-side combining folds a
   hot item or the online store into a few rows per task before the shuffle,
@@ -29,18 +29,14 @@ REASONS = ("null_units", "unknown_item", "unknown_store")
 def first_deliveries(pos: DataFrame) -> DataFrame:
     """One row per ``txn_line_id``: the copy with the earliest ``received_at``.
 
-    Copies normally agree in every other column; should two arrive at the
-    same moment with different content, the one with fewer nulls wins, then
-    the smaller values, so the result never depends on partitioning. The
-    aggregation is keyed on the near-unique line id, so it spreads evenly
-    however skewed items or stores are.
+    Copies that arrive at the same moment are equal in every column, so either
+    may stay. Each delivery is shuffled and sorted once; copies are too rare for
+    a first pass before the shuffle to pay. Columns that the caller never reads
+    are left out of the scan.
     """
-    others = [c for c in pos.columns if c not in ("txn_line_id", "received_at")]
-    nulls = sum((F.col(c).isNull().cast("int") for c in others), F.lit(0))
-    order = F.struct(F.col("received_at"), nulls, *[F.col(c) for c in others])
-    kept = pos.groupBy("txn_line_id").agg(F.min_by(F.struct(*others, "received_at"), order).alias("_row"))
-    return kept.select("txn_line_id", *[F.col(f"_row.{c}").alias(c) for c in others],
-                       F.col("_row.received_at").alias("received_at")).select(*pos.columns)
+    arrivals = Window.partitionBy("txn_line_id").orderBy("received_at")
+    return (pos.withColumn("_copy", F.lag(F.lit(True)).over(arrivals))
+            .filter(F.col("_copy").isNull()).drop("_copy"))
 
 
 def with_rejection_reason(lines: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:
@@ -101,6 +97,26 @@ def item_weeks(clean: DataFrame) -> DataFrame:
                  F.max("sale_date").alias("last_sale")))
 
 
+def _in_known_stores(pos: DataFrame, stores: DataFrame) -> DataFrame:
+    """First deliveries with units from known stores, with ``sale_date``; items unchecked."""
+    return (first_deliveries(pos).filter(F.col("units").isNotNull())
+            .join(stores.select("store_id"), "store_id", "left_semi")
+            .withColumn("sale_date", F.to_date("sold_at")))
+
+
+def _of_catalog(rolled_up: DataFrame, catalog: DataFrame) -> DataFrame:
+    return rolled_up.join(catalog.select(F.col("product_id").alias("item_id")), "item_id", "left_semi")
+
+
+def catalog_item_weeks(pos: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:
+    """:func:`item_weeks` of the clean lines, straight from all deliveries.
+
+    Items are checked against the catalog after the roll-up: a catalog too large
+    to broadcast then meets a few rows per item, not every line of a hot one.
+    """
+    return _of_catalog(item_weeks(_in_known_stores(pos, stores)), catalog)
+
+
 def data_end(clean: DataFrame) -> Column:
     """Latest sale date among clean lines, as a scalar subquery column."""
     return clean.agg(F.max("sale_date")).scalar()
@@ -246,31 +262,46 @@ def fiscal_actuals(weeks: DataFrame, launches: DataFrame, stock: DataFrame, cata
         F.coalesce("oos_weeks", F.lit(0)).cast("bigint").alias("oos_weeks"))
 
 
-def door_counts(clean: DataFrame, launches: DataFrame, horizon: int = HORIZON_MONTHS,
-                online_store_id: int = 1, exact: bool = True) -> DataFrame:
+def _launch_scope(weekly: DataFrame, horizon: int) -> DataFrame:
+    """Rows of weeks with positive sales that lie in their item's first ``horizon`` months."""
+    launches = weekly.groupBy("item_id").agg(F.min("week_start").alias("launch_week_start"))
+    return (weekly.join(launches, "item_id")
+            .filter(months_after("launch_week_start", "week_start") < horizon))
+
+
+def store_weeks(pos: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:
+    """Clean lines that sold units, counted per item, store and sale week."""
+    sold = _in_known_stores(pos, stores).filter(F.col("units") > 0)
+    return _of_catalog(sold.groupBy("item_id", "store_id", week_monday("sold_at").alias("week_start"))
+                       .agg(F.count(F.lit(1)).alias("lines")), catalog)
+
+
+def door_counts(sold: DataFrame, horizon: int = HORIZON_MONTHS, online_store_id: int = 1) -> DataFrame:
     """Distinct selling stores per item over months 0 to 5, and its online share of lines.
 
-    Lines are first folded to one row per item, store and week (map-side
-    combined), so the distinct count runs over small rows. With ``exact``
-    false the distinct count is a HyperLogLog++ sketch with 1% relative error.
+    ``sold`` holds the rows of :func:`store_weeks`. An item's first week there is
+    its launch week, so the sale lines need no second reading.
+    """
+    online = F.when(F.col("store_id") == online_store_id, F.col("lines")).otherwise(0)
+    return _launch_scope(sold, horizon).groupBy("item_id").agg(
+        F.countDistinct("store_id").alias("door_count"),
+        F.sum(online).alias("online_lines"), F.sum("lines").alias("all_lines"))
+
+
+def store_sketches(pos: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:
+    """A HyperLogLog sketch of the selling stores per item and sale week, straight from the lines."""
+    sold = _in_known_stores(pos, stores).filter(F.col("units") > 0)
+    return _of_catalog(sold.groupBy("item_id", week_monday("sold_at").alias("week_start"))
+                       .agg(F.hll_sketch_agg("store_id", 14).alias("stores")), catalog)
+
+
+def sketched_door_counts(sketches: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Estimated distinct selling stores per item over months 0 to 5, from merged weekly sketches.
+
+    The relative standard error is about 0.8%.
     """
-    per_store = (clean.filter(F.col("units") > 0)
-                 .groupBy("item_id", "store_id", week_monday("sold_at").alias("week_start"))
-                 .agg(F.count(F.lit(1)).alias("lines")))
-    scoped = (per_store.join(launches, "item_id")
-              .filter(F.col("week_start") >= F.col("launch_week_start"))
-              .filter(months_after("launch_week_start", "week_start") < horizon))
-    doors = (F.countDistinct("store_id") if exact
-             else F.approx_count_distinct("store_id", 0.01))
-    agg = scoped.groupBy("item_id").agg(
-        doors.alias("door_count"),
-        F.sum(F.when(F.col("store_id") == online_store_id, F.col("lines")).otherwise(0)).alias("online_lines"),
-        F.sum("lines").alias("all_lines"))
-    out = launches.select("item_id").join(agg, "item_id", "left")
-    return out.select("item_id",
-                      F.coalesce("door_count", F.lit(0)).cast("bigint").alias("door_count"),
-                      F.coalesce("online_lines", F.lit(0)).cast("bigint").alias("online_lines"),
-                      F.coalesce("all_lines", F.lit(0)).cast("bigint").alias("all_lines"))
+    return (_launch_scope(sketches, horizon).groupBy("item_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("door_count")))
 
 
 def first_observed_alignment(clean: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ class LaunchData:
     @cached_property
     def weeks(self) -> DataFrame:
         """Item-week roll-up, checkpointed: every series, launch and the data end read it."""
-        return self._keep("weeks", sales.item_weeks(self.clean))
+        return self._keep("weeks", sales.catalog_item_weeks(
+            self.t.pos_transactions, self.t.product_catalog, self.t.stores))
 
     @cached_property
     def end(self) -> Column:

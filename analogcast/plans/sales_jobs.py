@@ -29,7 +29,9 @@ def ingest_pos_transactions(spark: SparkSession, data_dir: str, workspace: Works
                "quarantined_pos_lines")
     clean = (sales.clean_lines(t.pos_transactions, t.product_catalog, t.stores)
              .withColumn("sale_month", month_start("sale_date")))
-    out = d.ws.write(clean, "clean_pos_lines", partition_by=["sale_month"])
+    # Gather each month before writing, so that a task does not open a file for every month.
+    # The rebalance splits a month that outgrows one task.
+    out = d.ws.write(clean.hint("rebalance", "sale_month"), "clean_pos_lines", partition_by=["sale_month"])
     return out.drop("sale_month")
 
 
@@ -81,13 +83,15 @@ def horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_door_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct selling stores and online share of lines per item over its first six months."""
     d = LaunchData(spark, data_dir)
-    return sales.door_counts(d.clean, d.launches)
+    return sales.door_counts(d.ws.cut_lineage(
+        sales.store_weeks(d.t.pos_transactions, d.t.product_catalog, d.t.stores)))
 
 
 def approx_door_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct selling stores per item over its first six months."""
     d = LaunchData(spark, data_dir)
-    return sales.door_counts(d.clean, d.launches, exact=False).select("item_id", "door_count")
+    return sales.sketched_door_counts(d.ws.cut_lineage(
+        sales.store_sketches(d.t.pos_transactions, d.t.product_catalog, d.t.stores)))
 
 
 def fiscal_period_by_anchor(spark: SparkSession, data_dir: str) -> DataFrame:

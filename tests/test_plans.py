@@ -22,9 +22,11 @@ def _plan(df) -> str:
 
 def test_line_rollup_is_one_scan_with_map_side_aggregation(spark, folder):
     d = LaunchData(spark, folder)
-    plan = _plan(sales.item_weeks(d.clean))
+    plan = _plan(sales.catalog_item_weeks(d.t.pos_transactions, d.t.product_catalog, d.t.stores))
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert len(re.findall(r"FileScan parquet [^\n]*pos_transactions", plan)) == 1
+    scans = re.findall(r"FileScan parquet ([^\n]*pos_transactions[^\n]*)", plan)
+    assert len(scans) == 1 and "unit_price" not in scans[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(txn_line_id", plan)) == 1
     assert "partial_sum" in plan and "partial_count" in plan
 
 

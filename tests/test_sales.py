@@ -89,11 +89,17 @@ def test_weekly_series_fills_gaps(spark):
 
 def test_door_counts(spark):
     lines, cat, st = _lines(spark), _catalog(spark, ["A", "B"]), _stores(spark, [1, 7])
-    clean = sales.clean_lines(lines, cat, st)
-    launches = sales.launch_weeks(sales.item_weeks(clean))
     got = {r["item_id"]: (r["door_count"], r["online_lines"], r["all_lines"])
-           for r in sales.door_counts(clean, launches).collect()}
+           for r in sales.door_counts(sales.store_weeks(lines, cat, st)).collect()}
     assert got == {"A": (2, 1, 3), "B": (1, 1, 1)}
+    sketched = sales.sketched_door_counts(sales.store_sketches(lines, cat, st)).collect()
+    assert {r["item_id"]: r["door_count"] for r in sketched} == {"A": 2, "B": 1}
+
+
+def test_rollup_from_deliveries_equals_rollup_of_clean_lines(spark):
+    lines, cat, st = _lines(spark), _catalog(spark, ["A", "B"]), _stores(spark, [1, 7])
+    want = sales.item_weeks(sales.clean_lines(lines, cat, st)).collect()
+    assert sorted(sales.catalog_item_weeks(lines, cat, st).collect()) == sorted(want)
 
 
 def test_first_observed_alignment_crosses_year_end(spark):
