@@ -19,30 +19,34 @@ EMBED_DIM = 256
 
 
 def embed_descriptions(products: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
-    """``product_id, vector`` (``dim`` doubles) for products with a description."""
-    toks = (products.filter(F.col("description").isNotNull())
-            .select("product_id", tokens("description").alias("_tokens")))
+    """``product_id, vector`` (``dim`` doubles) for products with a description.
+
+    ``description_digest`` tells which text a stored vector stands for.
+    """
+    toks = _described(products).withColumn("_tokens", tokens("description"))
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(toks)
     unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(tf)
-    return unit.select("product_id", vector_to_array("_unit").alias("vector"))
+    return unit.select("product_id", vector_to_array("_unit").alias("vector"), "description_digest")
+
+
+def _described(products: DataFrame) -> DataFrame:
+    return (products.filter(F.col("description").isNotNull())
+            .select("product_id", "description", F.sha2("description", 256).alias("description_digest")))
+
+
+def stale_descriptions(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Products of ``catalog`` that ``stored`` holds no vector for, or one of another text."""
+    return _described(catalog).join(stored, ["product_id", "description_digest"], "left_anti")
 
 
-def refresh_embeddings(old_vectors: DataFrame, new_catalog: DataFrame, changes: DataFrame,
-                       dim: int = EMBED_DIM) -> DataFrame:
-    """Vectors in step with ``new_catalog``, re-embedding only what changed.
+def refresh_embeddings(stored: DataFrame, catalog: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
+    """Vectors in step with ``catalog``, embedding only what ``stored`` lacks.
 
-    Inserted products and products whose description changed are embedded;
-    vectors of deleted products and of products whose description became null
-    are dropped; every other vector is carried over unchanged.
+    ``stored`` is an earlier result of :func:`embed_descriptions` or of this
+    function. Vectors of unchanged descriptions are carried over as they are;
+    those of deleted products and of products without a description are dropped.
     """
-    live = new_catalog.filter(F.col("description").isNotNull()).select("product_id")
-    changed = changes.filter((F.col("change") == "inserted") |
-                             ((F.col("change") == "updated") &
-                              F.array_contains("changed_columns", "description"))).select("product_id")
-    carried = (old_vectors.join(live, "product_id", "left_semi")
-               .join(changed, "product_id", "left_anti"))
-    fresh_src = (new_catalog.join(changed, "product_id", "left_semi")
-                 .unionByName(new_catalog.join(old_vectors.select("product_id"), "product_id", "left_anti")
-                              .join(changed, "product_id", "left_anti")))
-    fresh = embed_descriptions(fresh_src, dim)
-    return carried.select("product_id", "vector").unionByName(fresh)
+    current = _described(catalog).select("product_id", "description_digest")
+    carried = (stored.join(current, ["product_id", "description_digest"], "left_semi")
+               .select("product_id", "vector", "description_digest"))
+    return carried.unionByName(embed_descriptions(stale_descriptions(stored, catalog), dim))

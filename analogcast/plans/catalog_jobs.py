@@ -67,22 +67,29 @@ def stale_description_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.stale_vectors(new, d.vectors)
 
 
+def _embedded(d: LaunchData) -> DataFrame:
+    return d.ws.write(embedding.embed_descriptions(d.t.product_catalog), "description_embeddings")
+
+
 def embed_catalog_descriptions(spark: SparkSession, data_dir: str,
                                workspace: Workspace | None = None) -> DataFrame:
     """Hashed term-frequency vectors of catalog descriptions; writes the vector table."""
-    d = LaunchData(spark, data_dir, workspace)
-    return d.ws.write(embedding.embed_descriptions(d.t.product_catalog), "description_embeddings")
+    return _embedded(LaunchData(spark, data_dir, workspace)).select("product_id", "vector")
 
 
 def sync_description_embeddings(spark: SparkSession, data_dir: str,
                                 workspace: Workspace | None = None) -> DataFrame:
-    """Vector table refreshed after the change feed, embedding only changed products.
+    """Vector table refreshed after the change feed, embedding only changed descriptions.
 
-    Starts from the vectors of the current catalog and writes a new snapshot.
+    Starts from the newest stored vectors; only the first run ever embeds the
+    whole catalog. Writes a new snapshot.
     """
     d = LaunchData(spark, data_dir, workspace)
-    old = d.ws.write(embedding.embed_descriptions(d.t.product_catalog), "description_embeddings")
+    stored = _read_or_none(d.ws, "description_embeddings_synced")
+    if stored is None:
+        stored = _read_or_none(d.ws, "description_embeddings")
+    if stored is None:
+        stored = _embedded(d)
     new = catalog.apply_feed(d.t.product_catalog, d.t.catalog_feed)
-    changes = catalog.snapshot_changes(d.t.product_catalog, new)
-    refreshed = embedding.refresh_embeddings(old, new, changes)
-    return d.ws.write(refreshed, "description_embeddings_synced")
+    refreshed = embedding.refresh_embeddings(stored, new)
+    return d.ws.write(refreshed, "description_embeddings_synced").select("product_id", "vector")

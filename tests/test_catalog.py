@@ -73,9 +73,23 @@ def test_refresh_equals_rebuild(spark, feed_case):
     cat, feed = feed_case
     new = catalog.apply_feed(cat, feed)
     old = embedding.embed_descriptions(cat)
-    refreshed = embedding.refresh_embeddings(old, new, catalog.snapshot_changes(cat, new))
+    refreshed = embedding.refresh_embeddings(old, new)
     rebuilt = embedding.embed_descriptions(new)
     assert sorted(refreshed.collect()) == sorted(rebuilt.collect())
+    changed = {r["product_id"] for r in catalog.snapshot_changes(cat, new).collect()}
+    embedded = {r["product_id"] for r in embedding.stale_descriptions(old, new).collect()}
+    assert embedded <= changed
+    assert embedding.stale_descriptions(refreshed, new).count() == 0
+
+
+def test_refresh_embeds_only_the_changed_description(spark, feed_case):
+    cat, _ = feed_case
+    old = embedding.embed_descriptions(cat)
+    assert old.count() > 1
+    one = old.first()["product_id"]
+    new = cat.withColumn("description", F.when(F.col("product_id") == one, F.lit("something else"))
+                         .otherwise(F.col("description")))
+    assert [r["product_id"] for r in embedding.stale_descriptions(old, new).collect()] == [one]
 
 
 def test_latest_plan_and_current_vector(spark):
