@@ -82,6 +82,25 @@ NEW_PRODUCTS = _struct(
     ("analog_constraint_hints", _S),
 )
 
+LATE_NEW_PRODUCTS = _struct(
+    ("new_product_id", _S),
+    ("brand", _S),
+    ("title", _S),
+    ("category", _S),
+    ("subcategory", _S),
+    ("gender", _S),
+    ("season", _S),
+    ("fit", _S),
+    ("color", _S),
+    ("material", _S),
+    ("price_tier", _S),
+    ("price_usd", _D),
+    ("description", _S),
+    ("launch_iso_year", _I),
+    ("launch_iso_week", _I),
+    ("proposed_at", _TS),
+)
+
 # Plan features in the order the scale model and its reports list them.
 PLAN_FEATURES: list[tuple[str, T.DataType]] = [
     ("planned_doors", _L),
@@ -143,6 +162,7 @@ TABLES: dict[str, T.StructType] = {
     "product_catalog": PRODUCT_CATALOG,
     "catalog_feed": CATALOG_FEED,
     "new_products": NEW_PRODUCTS,
+    "late_new_products": LATE_NEW_PRODUCTS,
     "launch_plans": LAUNCH_PLANS,
     "description_vectors": DESCRIPTION_VECTORS,
     "pos_transactions": POS_TRANSACTIONS,
