@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from analogcast.llm.common import saved
+from analogcast.llm.common import new_folder, saved
 
 # A key's upper bits come from the text, so that equal texts lie together, and the
 # lower ones from the id, so that even one huge group of copies can be divided.
@@ -58,35 +58,44 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = TOLERANCE,
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
-                    tolerance: float = TOLERANCE) -> DataFrame:
-    """Put every document into one of ``shards`` shards of near equal size in bytes.
+                    tolerance: float = TOLERANCE, path: str | None = None) -> DataFrame:
+    """Write every document, whole, into one of ``shards`` shards of near equal size in bytes.
 
-    Returns all columns but the text, with ``size`` (UTF-8 bytes plus one),
-    ``text_crc32``, ``shard`` and ``slot``, the document's place in its shard,
-    without gaps from 0. Equal texts share a shard unless their group lies
-    across a splitter and is larger than the tolerance.
+    The shards are the folders ``shard=0``, ``shard=1`` and so on of a Parquet table
+    at ``path``, which must not exist yet; by default it is a new one in the shared
+    folder. Returns that table: all columns of ``docs`` with ``shard`` and ``slot``,
+    the document's place in its shard, without gaps from 0, and of the text as
+    written its ``size`` (UTF-8 bytes plus one) and ``text_crc32``. Equal texts share
+    a shard unless their group lies across a splitter and is larger than the tolerance.
 
     Null texts have size 1 and lie with the empty ones. Repeated rows get slots
     of their own. An empty table gives an empty result, and columns of ``docs``
-    named like a new one are replaced.
+    named like a new one are replaced. ``docs`` is read twice, for the splitters and
+    for the exchange, so it must give the same rows each time.
     """
-    names = ["size", "text_crc32", "shard", "slot"]
     text = F.coalesce(F.col(text_col), F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long")
 
     def bits(of, n: int):
         return F.xxhash64(of).bitwiseAND(F.lit((1 << n) - 1))
-    small = saved(docs.drop(*names).select(
-        *[c for c in docs.columns if c not in [text_col, *names]],
-        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.shiftleft(bits(text, TEXT_BITS), ID_BITS).bitwiseOR(bits(F.col(id_col), ID_BITS)).alias("_key")), "sizes")
+    keyed = docs.drop("size", "text_crc32", "shard", "slot").withColumn(
+        "_key", F.shiftleft(bits(text, TEXT_BITS), ID_BITS).bitwiseOR(bits(F.col(id_col), ID_BITS)))
+    small = saved(keyed.select(F.col("_key"), size.alias("size")), "sizes")
     splitters = find_splitters(small.select(F.col("_key").alias("key"), "size"), shards, tolerance)
-    shard = sum(((F.col("_key") >= s).cast("int") for s in splitters), F.lit(0))
-    # Slots: number the rows in slices of each shard, then add the slices before.
-    placed = small.withColumn("shard", shard).withColumn("_slice", F.col("_key").bitwiseAND(F.lit(SLICES - 1)))
-    slices = placed.groupBy("shard", "_slice").agg(F.count("*").alias("n"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        shard = sum(((F.col("_key") >= s).cast("int") for s in splitters), F.lit(0))
+        return rows.withColumn("shard", shard).withColumn("_slice", F.col("_key").bitwiseAND(F.lit(SLICES - 1)))
+    # Slots: number the rows in slices of each shard, then add the slices before. The
+    # numbering deals the documents by shard and slice, which is their only exchange.
+    slices = placed(small).groupBy("shard", "_slice").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("shard", "_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
     number = F.row_number().over(Window.partitionBy("shard", "_slice").orderBy("_key", id_col))
-    return (placed.withColumn("_number", number).join(F.broadcast(offsets), ["shard", "_slice"])
-            .withColumn("slot", (F.col("_before") + F.col("_number") - 1).cast("long"))
-            .drop("_key", "_slice", "_before", "_number"))
+    whole = (placed(keyed).withColumn("_number", number).join(F.broadcast(offsets), ["shard", "_slice"])
+             .withColumn("slot", (F.col("_before") + F.col("_number") - 1).cast("long"))
+             .drop("_key", "_slice", "_before", "_number"))
+    path = path or new_folder(docs.sparkSession, "shards")
+    whole.write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(whole.schema).parquet(path)
+    return written.withColumns({"size": size, "text_crc32": F.crc32(text)})

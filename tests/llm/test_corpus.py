@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -144,6 +145,17 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert (placed.groupby("text_crc32")["shard"].nunique() > 1).sum() <= 3
 
 
+def test_shards_hold_the_whole_documents(spark, docs, tmp_path):
+    from analogcast.llm.sharding import shard_documents
+    path = str(tmp_path / "shards")
+    placed = shard_documents(docs, shards=3, path=path).collect()
+    rows = [r for i in range(3) for r in spark.read.parquet(f"{path}/shard={i}").withColumn("shard", F.lit(i)).collect()]
+    held = lambda found: sorted(((r.doc_id, r.text, r.n_tokens) for r in found), key=repr)
+    assert held(rows) == held(placed) == held(docs.collect())
+    assert {(r.shard, r.slot) for r in rows} == {(r.shard, r.slot) for r in placed} and len({r.shard for r in rows}) > 1
+    assert all((r.size, r.text_crc32) == (len(_data(r.text)) + 1, zlib.crc32(_data(r.text))) for r in placed)
+
+
 def test_one_group_of_copies_is_divided(spark):
     from analogcast.llm.sharding import shard_documents
     placed = shard_documents(spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text")), 4)
