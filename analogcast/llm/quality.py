@@ -19,30 +19,95 @@ MAX_LOST = 0.5
 _SHOUTS = re.compile(r"[!?]{2,}|[#*$%&<>=~^_\\]{2,}")
 # Navigation: menu entries stand between bars, arrows, bullets or slashes.
 _SEPARATORS = re.compile(r"(?:^|\s)(?:[|»›•·→]|>{1,2}|/{1,2})(?=\s|$)")
-# Boilerplate: phrases of page furniture, matched in lower-cased lines.
-_BOILERPLATE = re.compile(
-    r"(?:accept|uses?|our) (?:all )?cookies|cookie (?:policy|settings)|privacy policy|"
-    r"terms of (?:use|service)|all rights reserved|enable javascript|javascript is disabled|"
-    r"skip to (?:main )?content|sign in|log in|subscribe to our|share (?:this|on)|"
-    r"read more|back to top|click here|add to cart|lorem ipsum")
+# Boilerplate: phrases of page furniture in four languages, matched in lower-cased lines.
+# A line fails if they make up most of its words, so prose may speak of such things.
+_PHRASES = [
+    r"(?:(?:copyright|©|\(c\)).{0,80})?(?:all rights reserved|tous droits réservés|alle rechte vorbehalten|"
+    r"todos los derechos reservados)",
+    # English
+    r"(?:we|(?:this|our) (?:web)?site) uses? cookies(?: on (?:this|our) (?:web)?site| to (?:improve|enhance|give|"
+    r"offer|ensure|provide|personali[sz]e)\b.*)?", r"(?:accept|reject|allow|manage) (?:all )?(?:our )?cookies",
+    r"cookie (?:policy|settings|preferences)", r"(?:read |see )?(?:our )?privacy policy", r"terms (?:of (?:use|service)|and conditions)",
+    r"(?:please )?enable javascript(?: (?:to|in) .*)?", r"javascript is disabled(?: in your browser)?",
+    r"skip to (?:main )?(?:content|navigation)", r"(?:sign|log) in(?: to (?:continue|comment|reply|your account))?",
+    r"(?:subscribe to|sign up for) our (?:\w+ )?(?:newsletter|channel|mailing list)",
+    r"share (?:this (?:article|page|post|story)|on (?:facebook|twitter|x|linkedin|whatsapp|pinterest|reddit))",
+    r"read more", r"back to top", r"click here(?: (?:to|for) .*)?", r"add to (?:cart|basket)", r"lorem ipsum.*",
+    # French
+    r"(?:nous utilisons|ce site utilise) des cookies(?: (?:pour|afin) .*)?", r"(?:accepter|refuser|gérer) (?:tous )?les cookies",
+    r"politique de (?:confidentialité|cookies)", r"conditions (?:générales )?d['’]utilisation", r"mentions légales",
+    r"(?:veuillez )?activer javascript(?: pour .*)?", r"aller au contenu(?: principal)?", r"se connecter", r"connectez-vous",
+    r"(?:abonnez-vous|inscrivez-vous) à notre (?:newsletter|lettre d['’]information)", r"lire la suite", r"en savoir plus",
+    r"retour en haut(?: de (?:la )?page)?", r"cliquez ici(?: pour .*)?", r"ajouter au panier",
+    r"partager (?:cet article|cette page|sur (?:facebook|twitter|x|linkedin|whatsapp))",
+    # German
+    r"(?:wir verwenden|wir nutzen|diese (?:web)?seite (?:verwendet|nutzt)) cookies(?:,? um .*)?",
+    r"(?:alle )?cookies (?:akzeptieren|ablehnen|zulassen)", r"cookie-(?:richtlinie|einstellungen)", r"datenschutz(?:erklärung)?",
+    r"nutzungsbedingungen", r"impressum", r"(?:bitte )?(?:aktivieren sie javascript|javascript aktivieren)",
+    r"(?:zum|direkt zum) (?:haupt)?inhalt(?: springen)?", r"(?:jetzt )?(?:anmelden|einloggen)", r"newsletter abonnieren",
+    r"(?:weiterlesen|mehr lesen|mehr erfahren)", r"(?:zurück )?nach oben", r"(?:hier klicken|klicken sie hier)(?:,? um .*)?",
+    r"in den warenkorb", r"(?:artikel|seite|beitrag|auf (?:facebook|twitter|x|linkedin|whatsapp)) teilen",
+    # Spanish
+    r"(?:utilizamos|usamos|este sitio (?:web )?(?:utiliza|usa)) cookies(?: para .*)?",
+    r"(?:aceptar|rechazar|gestionar) (?:todas )?(?:las )?cookies", r"política de (?:privacidad|cookies)",
+    r"(?:términos|condiciones) (?:de (?:uso|servicio)|y condiciones)", r"aviso legal", r"(?:por favor )?(?:active|habilite) javascript",
+    r"(?:ir|saltar) al contenido(?: principal)?", r"iniciar sesión", r"suscríbete a nuestr[oa] (?:newsletter|boletín)",
+    r"(?:leer|ver|saber) más", r"volver arriba", r"ha(?:z|ga) clic aquí(?: para .*)?", r"añadir al carrito",
+    r"compartir (?:este artículo|esta página|en (?:facebook|twitter|x|linkedin|whatsapp))",
+]
+_BOILERPLATE = re.compile(rf"(?<!\w)(?:{'|'.join(_PHRASES)})(?!\w)")
 _BOILERPLATE_WORDS = 25
+_WORD = re.compile(r"\w+")
+
+# Words with a run of marks behind them, which no code or markup has in number.
+_LOUD = re.compile(r"(?<!\S)[^\s!?#$%&*]+(?:[!?]{2,}|[#$%&*]{3,})(?!\S)")
+# Code, table rows, headings, emphasis and rulers use marks that count as junk in prose.
+_MARKUP = re.compile(
+    r"\s*(?:\|.*\||([=~^*_#-])\1*|#{1,6}\s+[^\s#*$%&<>=].*|(={2,6})\s*\w.*\2|[)\]}]+[;,)]*)\s*$|"
+    r".*(?:[{};]\s*$|\w\([^()]*\)|[\w)\]\"'] (?:[=!<>]=|&&|\|\||[-=]>|[-+*/|&]=|<<|>>|=) [\w(\[{\"'!&*-]|"
+    r"\w(?:[=!<>]=|&&|\|\||->|::)\w|"
+    r"</?[a-zA-Z][^<>]*>|\s--?[a-z][\w-]*(?:\s|$)|(\*\*|__|~~)\w[^*_~]*\3)")
+_TABLE_RULE = re.compile(r"\s*\|?\s*:?-{3,}:?\s*(?:\|\s*:?-{3,}:?\s*)+\|?\s*$")
+# A line counts as repeated junk beyond this many copies, if they are also over a
+# tenth of the lines. Refrains and stock phrases stay below.
+REFRAINS = 10
 
 
 def line_fault(line: str) -> str | None:
-    """The first rule that ``line`` breaks: punctuation, navigation or boilerplate."""
+    """The first rule that ``line`` breaks: punctuation, navigation or boilerplate.
+
+    Lines of code and markup break neither of the first two.
+    """
     words = line.split()
     if not words:
         return None
-    if not any(c.isalnum() for c in line) or 5 * len(_SHOUTS.findall(line)) > len(words):
-        return "punctuation"
     bars = len(_SEPARATORS.findall(line))
-    if bars >= 2 and 5 * bars >= len(words):
-        return "navigation"
-    if len(words) <= _BOILERPLATE_WORDS and _BOILERPLATE.search(line.lower()):
-        return "boilerplate"
+    shouts = 5 * len(_SHOUTS.findall(line)) > len(words)
+    if shouts and 5 * len(_LOUD.findall(line)) > len(words):
+        return "punctuation"
+    if (shouts or bars >= 2 and 5 * bars >= len(words)) and not _MARKUP.match(line):
+        return "punctuation" if shouts else "navigation"
+    if len(words) <= _BOILERPLATE_WORDS:
+        lower = line.lower()
+        found = sum(len(_WORD.findall(m[0])) for m in _BOILERPLATE.finditer(lower))
+        if found and 2 * found > len(_WORD.findall(lower)):
+            return "boilerplate"
     return None
 
 
+def marked_lines(lines: list[str]) -> set[int]:
+    """Places of lines in closed code fences and in tables with a rule below their heads."""
+    fences = [i for i, x in enumerate(lines) if x.lstrip().startswith("```")]
+    found = {i for start, end in zip(fences[::2], fences[1::2]) for i in range(start, end + 1)}
+    for i, line in enumerate(lines):
+        if "---" in line and _TABLE_RULE.match(line):
+            end = i + 1
+            while end < len(lines) and "|" in lines[end]:
+                end += 1
+            found.update(range(max(0, i - 1), end))
+    return found
+
+
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
     """Words, their characters, symbols, repeated lines and words in repeated 5-word windows."""
     words = text.encode("utf-8", "surrogatepass").split()
@@ -64,15 +129,20 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 def clean_lines(text: str, max_lost: float = MAX_LOST) -> tuple[str, bool]:
     """The text without its bad lines, and whether enough of it is left.
 
-    A line that repeats an earlier one word for word counts as boilerplate.
+    Code and tables stay whole. Repeated lines stay too, unless one line fills much of
+    the text: of that, the first copy is kept.
     """
+    lines = text.split("\n")
+    marked, copies = marked_lines(lines), Counter(lines)
     kept, left, total, seen = [], 0, 0, set()
-    for line in text.split("\n"):
+    for i, line in enumerate(lines):
         size = len("".join(line.split()))
         total += size
-        if size and (line in seen or line_fault(line)):
-            continue
-        seen.add(line)
+        if size and i not in marked:
+            many = copies[line] > max(REFRAINS, len(lines) / 10)
+            if many and line in seen and not _MARKUP.match(line) or line_fault(line):
+                continue
+            seen.add(line)
         left += size
         kept.append(line)
     return "\n".join(kept), total > 0 and total - left <= max_lost * total

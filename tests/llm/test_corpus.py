@@ -192,6 +192,7 @@ def test_quality_rules_clean_lines_and_keep_clean_documents(spark):
     assert line_fault(good) is None
     assert line_fault("Home | News | Sport | About") == "navigation"
     assert line_fault("BUY!! NOW!! CHEAP!! DEALS!!") == "punctuation"
+    assert line_fault("Win&&& big### now$$$ (today) here***;") == "punctuation"
     assert line_fault("We use cookies on this site.") == "boilerplate"
     assert clean_lines(f"{good}\nHome | News | About") == (good, True)
     assert clean_lines("Home | News | Sport | About\nOk then.")[1] is False
@@ -199,6 +200,34 @@ def test_quality_rules_clean_lines_and_keep_clean_documents(spark):
     assert text_counts("") == (0, 0, 0, 0, 0)
 
 
+@pytest.mark.parametrize("line", [
+    "The new design in blue sold well.", "See the catalog in the hall.", "They gained market share on Monday.",
+    "Spread more butter.", "He had to sign in at the gate before noon.", "}", "});", "a == b", "x && y", "## Results",
+    "**Note**", "-----", "| a | b | c |", "|---|---|", "cat a.txt | sort -u | wc -l"])
+def test_clean_lines_break_no_rule(line):
+    from analogcast.llm.quality import line_fault
+    assert line_fault(line) is None
+
+
+@pytest.mark.parametrize("line", [
+    "Sign in", "Read more", "© 2020 Example Ltd. All rights reserved.", "Tous droits réservés.", "Lire la suite",
+    "Wir verwenden Cookies, um Ihr Erlebnis zu verbessern.", "Alle Cookies akzeptieren", "Política de privacidad", "Leer más"])
+def test_page_furniture_is_boilerplate_in_four_languages(line):
+    from analogcast.llm.quality import line_fault
+    assert line_fault(line) == "boilerplate"
+
+
+def test_code_tables_and_refrains_stay_whole():
+    from analogcast.llm.quality import clean_lines
+    code = "for (;;) {\n  if (a) {\n    go();\n  }\n  if (b) {\n    go();\n  }\n}"
+    table = "name | size | kind\n--- | --- | ---\na | 1 | x\nb | 2 | y"
+    fenced = "```\n%% $$ %%\nHome | News | About\n```"
+    verse = "\n".join(f"Verse {i} tells of the sea.\nRow on, row on." for i in range(6))
+    for text in (code, table, fenced, verse):
+        assert clean_lines(text) == (text, True)
+    assert clean_lines("Buy it now.\n" * 40)[0].count("Buy") == 1
+
+
 def _brute_fingerprint(text):
     import xxhash
     words = _data(text).lower().split()
