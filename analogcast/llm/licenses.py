@@ -74,7 +74,7 @@ RULES = [
 _NOT_WORD = bytes(c if chr(c).isalnum() and c < 128 or c > 127 else 32 for c in range(256))
 # A sentence ends with a mark before white space. Notices hold abbreviated words
 # ("v. 2.0"), so a single letter before a full stop ends nothing.
-_END = re.compile(rb"(?<!\b\w)[.!?](?=\s|$)|[:;](?=\s|$)|\n\s*\n")
+_END = re.compile(rb"(?<!\b[a-z])[.!?](?=\s|$)|(?<!license-identifier)[:;](?=\s|$)|\n\s*\n")
 _NUMBERING = re.compile(rb"^(?:\d{1,2}|[a-z]) (?=redistribution|neither)")
 
 
@@ -84,10 +84,48 @@ def normal_sentences(text: bytes) -> list[bytes]:
     return [_NUMBERING.sub(b"", s) for s in found if s]
 
 
+# Every known sentence and notice has one of these, so texts without them are passed over.
+_HINT = re.compile(rb"licen[cs]e|copyright|permission|redistribut|warranty|reserv|r\xc3\xa9serv|vorbehalten|public domain|"
+                   rb"attribution|cc0|version [1-3]|(?:ed|able)\s+under")
+# Lines that one known sentence may be wrapped over.
+_WRAPPED = 16
+
+
 def _known() -> dict[bytes, str]:
+    # A colon or semicolon ends a sentence, so each part of one that has them stands for the whole.
     return {s: name for name, texts in SENTENCES.items() for t in texts for s in normal_sentences(t.encode())}
 
 
+def _identify(sentence: bytes, known: dict[bytes, str]) -> list[str]:
+    return [known[sentence]] if sentence in known else []
+
+
+def find_sentences(text: bytes, known: dict[bytes, str]) -> list[str]:
+    """Identifiers of the known sentences of ``text`` in order of position; repeats in a row count once.
+
+    A sentence may take up a line, several lines or all up to its final mark, so
+    that a heading without one doesn't hide the sentence below it.
+    """
+    text, found = text.lower(), []
+    if not _HINT.search(text):
+        return found
+    for sentence in _END.split(text):
+        if not _HINT.search(sentence):
+            continue
+        lines = [b" ".join(line.translate(_NOT_WORD).split())
+                 for line in sentence.replace(b"+", b" or later ").split(b"\n")]
+        lines, i = [x for x in lines if x], 0
+        while i < len(lines):
+            for j in range(min(len(lines), i + _WRAPPED), i, -1):
+                names = _identify(_NUMBERING.sub(b"", b" ".join(lines[i:j])), known)
+                if names:
+                    found += names if names != found[-1:] else []
+                    i = j - 1
+                    break
+            i += 1
+    return found
+
+
 def match_rules(names: list[str]) -> list[str]:
     """Licences whose rules a document's identifiers satisfy, in order of appearance."""
     found, i = [], 0
@@ -113,14 +151,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep_text: bool = Tru
     def make():
         known = _known()
 
-        def names(text: bytes) -> list[str]:
-            lines = [s for line in text.split(b"\n") for s in normal_sentences(line)]
-            by_line = [known[s] for s in lines if s in known]
-            wrapped = [known[s] for s in normal_sentences(text) if s in known]
-            return max(by_line, wrapped, key=len)
-
         def compute(batch: pa.RecordBatch) -> dict[str, object]:
-            found = [names(t) for t in as_bytes(batch.column(text_col))]
+            found = [find_sentences(t, known) for t in as_bytes(batch.column(text_col))]
             return {"license_sentences": found, "licenses": [match_rules(f) for f in found]}
         return compute
 

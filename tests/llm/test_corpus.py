@@ -79,6 +79,15 @@ def test_licenses_are_found_in_documents(spark):
     assert [r.licenses for r in rows.orderBy("doc_id").collect()] == [["MIT"], ["MIT"], [], []]
 
 
+def test_one_line_notices_and_wrapped_texts_are_both_found():
+    from analogcast.llm.licenses import SENTENCES, _known, find_sentences, match_rules
+    grant = " ".join(SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary")).replace(" and ", "\nand ")
+    text = f"A heading\nReleased under the MIT License\nand more words\n\nCopyright 2020 A. All rights reserved.\n{grant}"
+    assert match_rules(find_sentences(text.encode(), _known())) == ["MIT", "BSD-2-Clause"]
+    more = b"Licensed under CC BY 4.0. All content is free.\nLicensed under the Apache License, Version 2.0. See LICENSE"
+    assert match_rules(find_sentences(more, _known())) == ["CC-BY-4.0", "Apache-2.0"]
+
+
 def _hits(items, text, window):
     find = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = find(text), set(), set()
