@@ -79,6 +79,32 @@ def test_licenses_are_found_in_documents(spark):
     assert [r.licenses for r in rows.orderBy("doc_id").collect()] == [["MIT"], ["MIT"], [], []]
 
 
+# Made-up notices, and grants as public licences word them.
+_GNU = "you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation"
+
+
+@pytest.mark.parametrize("text, licences", [
+    ("Some words.\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+    ("© 2020 Example Ltd. All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+    ("Licensed under CC BY 4.0. All content is free.", ["CC-BY-4.0"]),
+    ("Licensed under the Apache License, Version 2.0. See LICENSE", ["Apache-2.0"]),
+    ("This library is free software; " + _GNU.format("Lesser General Public License") + "; either\nversion 2.1 of the "
+     "License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("This is free software: " + _GNU.format("Affero General Public License") + ", either version 3 of the\nLicense, or "
+     "(at your option) any later version.", ["AGPL-3.0-or-later"]),
+    ("This is free software; " + _GNU.format("General Public License") + "; version 2 of the License.", ["GPL-2.0-only"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0-only"]),
+    ("Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n\nTERMS", ["Apache-2.0"]),
+    ("Our text is licensed under a\nCreative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("# SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]), ("Released under CC0 1.0.", ["CC0-1.0"]),
+    ("She worked under the licence of a friend.", [])])
+def test_common_licences_are_recognised(text, licences):
+    from analogcast.llm.licenses import _known, find_sentences, match_rules
+    assert match_rules(find_sentences(text.encode(), _known())) == licences
+
+
 def test_one_line_notices_and_wrapped_texts_are_both_found():
     from analogcast.llm.licenses import SENTENCES, _known, find_sentences, match_rules
     grant = " ".join(SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary")).replace(" and ", "\nand ")
