@@ -12,10 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from analogcast.llm.alignment import align_tokenizers
 from analogcast.llm.byte_bpe import encode_texts
 from analogcast.llm.decontaminate import find_contamination
+from analogcast.llm.fill_in_middle import fill_in_middle, restored_text
 from analogcast.llm.language_model import score_documents
 from analogcast.llm.licenses import scan_licenses
+from analogcast.llm.mixing import mix_sources
 from analogcast.llm.quality import quality_rules
 from analogcast.llm.repeats import remove_repeats
 from analogcast.llm.sharding import shard_documents
@@ -110,3 +113,27 @@ def document_encodings(spark: SparkSession, data_dir: str, tokenizers: str | Non
                          keep_text=False)
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         _sha256(F.col("token_bytes")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def middle_last_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, and the texts restored from them."""
+    arranged = fill_in_middle(_texts(spark, data_dir), keep_text=False)
+    restored = restored_text("arranged", "form")
+    return arranged.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                           _sha256(F.col("arranged").cast("binary")).alias("output_sha256"),
+                           _sha256(restored.cast("binary")).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in each document."""
+    aligned = align_tokenizers(_texts(spark, data_dir), tokenizer_path("byte_bpe_50k.json", tokenizers),
+                               tokenizer_path("piece_bpe_32k.model", tokenizers), keep_text=False)
+    digest = F.when(F.col("n_a") > 0, _sha256(F.col("groups").cast("binary"))).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs, keep_text=False).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
