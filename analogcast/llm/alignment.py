@@ -2,24 +2,28 @@
 
 Both tokenizers encode the whole text. Where both begin a token with a space at the
 same byte, the ids before it and after it are aligned apart from each other. These
-windows are mostly single words, so nearly all of them have been aligned before.
+windows are mostly single words. Where one side has a single token there is nothing to
+align, and most of the others have been aligned before.
 """
 
 from __future__ import annotations
 
-import os
+import json
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from analogcast.llm.byte_bpe import PATTERN
 from analogcast.llm.common import add_columns, as_bytes, saved
 
 MARK = "▁"
 # Windows that a task remembers, and the tokens that such a window may have.
 REMEMBERED, SHORT = 200_000, 32
+LONG_SPACE = 100_000
 CHUNK = 500_000
 
 
@@ -33,98 +37,137 @@ def letter_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def byte_level_ranks(model: bytes) -> dict[bytes, int]:
+    """Tokens and ids of a byte-level BPE in a ``.json`` file, special tokens left out.
+
+    Merging by least id is right only where the file lists its merges in the order of
+    the ids they make, as files of this kind do; any other is refused.
+    """
+    content = json.loads(model)["model"]
+    vocabulary, byte = content["vocab"], letter_bytes()
+    made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["merges"]]
+    if made != sorted(made):
+        raise ValueError("the tokenizer's merges are not in the order of its ids")
+    merged = set(made)
+    return {bytes(byte[c] for c in t): i for t, i in vocabulary.items() if i in merged or len(t) == 1}
+
+
 class Vocabulary:
-    """The bytes of every token, with their number and whether a space comes first."""
+    """The bytes of every token, their number, whether a space comes first, and the id as text.
 
-    def __init__(self, tokens: list[bytes]):
+    An id is followed by ``inner`` within a group of tokens and by ``last`` at its end.
+    """
+
+    def __init__(self, tokens: list[bytes], last: str, inner: str = ","):
         self.bytes = tokens
-        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.sizes_list = [len(t) for t in tokens]
+        self.sizes = np.array(self.sizes_list, np.int64)
         self.spaced = np.array([t[:1] == b" " for t in tokens], bool)
+        self.names = np.array([[f"{i}{inner}", f"{i}{last}"] for i in range(len(tokens))], object)
 
 
 class Aligner:
     """Encodes texts with a byte-level BPE (first) and a SentencePiece model (second)."""
 
     def __init__(self, first: bytes, second: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         import sentencepiece
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_buffer(first)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        import tiktoken
+        ranks = byte_level_ranks(first)
+        self.a = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=second)
-        byte = letter_bytes()
-        entries = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.first = Vocabulary([bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode()
-                                 for t in entries])
+        entries = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            entries[i] = token
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.second = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode()
-                                  for i, p in enumerate(pieces)])
-        self.known: dict[tuple, tuple[str, list[int]]] = {}
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
-        """Groups of tokens between shared ends, and the pairs of tokens that end there."""
-        groups, links = [], []
-        i = k = from_a = from_b = size_a = size_b = 0
-        while i < len(a):
-            size_a += len(self.first.bytes[a[i]])
-            i += 1
-            while size_b < size_a:
-                size_b += len(self.second.bytes[b[k]])
+        self.sides = (Vocabulary(entries, "|"),
+                      Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode()
+                                  for i, p in enumerate(pieces)], ";"))
+        self.known: dict[bytes, tuple[int, ...]] = {}
+
+    def window(self, a: list[int], b: list[int]) -> tuple[int, ...]:
+        """Which tokens of both sides end together before the window does: both places in one number."""
+        sizes, found, k = [v.sizes_list for v in self.sides], [], 0
+        end_a, end_b = 0, sizes[1][b[0]]
+        for i, token in enumerate(a[:-1]):
+            end_a += sizes[0][token]
+            while end_b < end_a:
                 k += 1
-            if size_a == size_b:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:k]))}")
-                links.append(a[i - 1] << 32 | b[k - 1])
-                from_a, from_b = i, k
-        return ";".join(groups), links
+                end_b += sizes[1][b[k]]
+            if end_a == end_b:
+                found.append(i << 32 | k)
+        return tuple(found)
+
+    def encode_first(self, text: str) -> list[int]:
+        """Ids of the byte-level BPE. Its library can't split a text with endless white space itself."""
+        if len(text) > LONG_SPACE and regex.search(rf"\s{{{LONG_SPACE}}}", text):
+            return [i for piece in regex.findall(PATTERN, text) for i in self.pieces.encode_ordinary(piece)]
+        return self.a.encode_ordinary(text)
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both tokenizers; none for a text whose bytes either of them changes."""
-        encoded = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        ids = [e.ids for e in encoded], self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            data = b" " + text.encode("utf-8", "replace")
-            if not text or any(b"".join([v.bytes[x] for x in side[i]]) != data
-                               for v, side in zip((self.first, self.second), ids)):
+        ids = [self.encode_first(" " + t) for t in texts], self.b.encode(texts, num_threads=1)
+        pieces = self.sides[1].bytes.__getitem__
+        for i, text in enumerate(texts):  # the byte-level BPE keeps all bytes by its nature
+            if not text or b"".join(map(pieces, ids[1][i])) != b" " + text.encode():
                 ids[0][i] = ids[1][i] = []
         return ids
 
-    def align(self, texts: list[str]) -> dict[str, object]:
-        """The columns ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``_links`` of some texts."""
-        ids = self.encode(texts)
-        flat = [list(chain.from_iterable(x)) for x in ids]
-        starts, spaced = [], []
-        for v, side in zip((self.first, self.second), flat):
-            tokens = np.array(side, np.int64)
-            ends = np.cumsum(v.sizes[tokens])
-            starts.append(ends - v.sizes[tokens])
-            spaced.append(v.spaced[tokens])
+    def shared_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of both sides, whether one of the other side ends with it."""
+        ends = [np.cumsum(v.sizes[x]) for v, x in zip(self.sides, (a, b))]
+        starts = [e - v.sizes[x] for v, x, e in zip(self.sides, (a, b), ends)]
         # Anchors: places where both sides begin a token with a space, so that both end one there.
-        here = [np.zeros(int(starts[0][-1]) + 1 if len(flat[0]) else 0, bool) for _ in ids]
-        for at, s, found in zip(starts, spaced, here):
-            found[at[s & (at < len(found))]] = True
-        anchors = here[0] & here[1]
-        cuts = [np.flatnonzero(s & anchors[np.minimum(at, len(anchors) - 1)] & (at < len(anchors)))
-                for at, s in zip(starts, spaced)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        a, b, known, windows = *flat, self.known, []
-        bounds = [zip(c.tolist(), [*c[1:].tolist(), len(side)]) for c, side in zip(cuts, flat)]
-        for (i, j), (k, l) in zip(*bounds):
-            key = tuple(a[i:j]), tuple(b[k:l])
+        spaced = [np.zeros(int(ends[0][-1]) + 1 if len(a) else 1, bool) for _ in ends]
+        for v, x, at, found in zip(self.sides, (a, b), starts, spaced):
+            found[at[v.spaced[x]]] = True
+        anchors = spaced[0] & spaced[1]
+        first = [np.flatnonzero(anchors[at]) for at in starts]
+        stop = [np.r_[f[1:], len(x)][:len(f)] for f, x in zip(first, (a, b))]
+        last = [np.zeros(len(x), bool) for x in (a, b)]
+        for found, at in zip(last, stop):
+            found[at - 1] = True
+        # Only windows with several tokens on both sides can hold further shared ends.
+        several = np.flatnonzero((stop[0] - first[0] > 1) & (stop[1] - first[1] > 1))
+        # Ids as bytes, those of the second side above all of the first: joined, they are
+        # the window's tuple of ids, quick to compare.
+        packed = [(x + up).astype("<u4").tobytes() for x, up in ((a, 0), (b, len(self.sides[0].bytes)))]
+        places = [x[several] for x in (first[0], stop[0], first[1], stop[1])]
+        known, results = self.known, []
+        for i, j, k, l in zip(*((4 * x).tolist() for x in places)):
+            key = packed[0][i:j] + packed[1][k:l]
             found = known.get(key)
             if found is None:
-                found = self.window(*key)
-                if j - i + l - k <= SHORT:
+                found = self.window(a[i // 4:j // 4].tolist(), b[k // 4:l // 4].tolist())
+                if len(key) <= 4 * SHORT:
                     known[key] = found
-            windows.append(found)
-        # Every text begins with a space, so that its first window begins at an anchor.
-        first = np.searchsorted(cuts[0], np.cumsum([0, *map(len, ids[0])])).tolist()
-        parts = [windows[i:j] for i, j in zip(first, first[1:])]
-        links = [[x for w in p for x in w[1]] for p in parts]
-        return {"n_a": list(map(len, ids[0])), "n_b": list(map(len, ids[1])), "n_groups": list(map(len, links)),
-                "groups": [";".join([w[0] for w in p]) for p in parts], "_links": links}
+            results.append(found)
+        if len(known) > REMEMBERED:
+            known.clear()
+        inner = np.fromiter(chain.from_iterable(results), np.int64)
+        of = np.repeat(np.arange(len(results)), list(map(len, results)))
+        last[0][places[0][of] + (inner >> 32)] = True
+        last[1][places[2][of] + (inner & 0xFFFFFFFF)] = True
+        return last[0], last[1]
+
+    def align(self, texts: list[str]) -> dict[str, object]:
+        """The columns ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``_links`` of some texts."""
+        ids = self.encode(texts)
+        counts = [np.fromiter(map(len, side), np.int64) for side in ids]
+        flat = [np.fromiter(chain.from_iterable(side), np.int64, int(n.sum())) for side, n in zip(ids, counts)]
+        last = self.shared_ends(*flat)
+        # Write each group's ids of the first side, then those of the second.
+        stops = [np.flatnonzero(x) + 1 for x in last]
+        groups = [np.cumsum(x) - x for x in last]
+        names = np.empty(len(flat[0]) + len(flat[1]), object)
+        for v, x, end, before in zip(self.sides, flat, last, (np.r_[0, stops[1]][groups[0]], stops[0][groups[1]])):
+            names[np.arange(len(x)) + before] = v.names[x, end.astype(np.int8)]
+        bounds = np.r_[0, np.cumsum(counts[0] + counts[1])].tolist()
+        links = flat[0][last[0]] << 32 | flat[1][last[1]]
+        offsets = np.searchsorted(stops[0], np.r_[0, np.cumsum(counts[0])], "right")
+        return {"n_a": counts[0], "n_b": counts[1], "n_groups": np.diff(offsets),
+                "groups": ["".join(names[i:j].tolist())[:-1] for i, j in zip(bounds, bounds[1:])],
+                "_links": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(links))}
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Made-up texts: empty, copies, no spaces, other scripts, a mark that one tokenizer changes, a very long word.
 TEXTS = [None, "", "Tokens of two vocabularies rarely agree.", "Tokens of two vocabularies rarely agree.", "  two  spaces\n\n",
          "日本語のテキスト 🙂", "x▁y", "<s> and <|endoftext|>", "naïve façade", "ab" * 5000, " ", "\t\x00tab",
-         "uncharacteristically " * 300]
+         "uncharacteristically " * 300, "a" + " " * 150_000 + "b"]
 
 
 def _ends(tokens):
@@ -41,10 +41,13 @@ def test_groups_and_counts_equal_brute_force(spark):
         whole = b" " + (r.text or "").encode()
         same = bool(r.text) and b"".join(ta) == whole == b"".join(tb)
         ids, ends = ((first.ids, second), (_ends(ta), _ends(tb))) if same else (([], []), ([], []))
-        links.append([(x, y) for x, p in zip(ids[0], ends[0]) for y, q in zip(ids[1], ends[1]) if p == q])
-        cuts, groups = [0, *sorted(set(ends[0]) & set(ends[1]))], []
-        for p, q in zip(cuts, cuts[1:]):
-            groups.append("|".join(",".join(str(x) for x, e in zip(i, es) if p < e <= q) for i, es in zip(ids, ends)))
+        at = dict(zip(ends[1], ids[1]))
+        links.append([(x, at[end]) for x, end in zip(ids[0], ends[0]) if end in at])
+        groups, i, k = [], 0, 0
+        for end in sorted(set(ends[0]) & set(ends[1])):
+            j, l = ends[0].index(end, i) + 1, ends[1].index(end, k) + 1
+            groups.append("|".join(",".join(map(str, x)) for x in (ids[0][i:j], ids[1][k:l])))
+            i, k = j, l
         wanted.append((len(ids[0]), len(ids[1]), len(groups), ";".join(groups)))
     assert [(r.n_a, r.n_b, r.n_groups, r.groups) for r in rows] == wanted
     assert sum(not r.n_a for r in rows) == 3
