@@ -37,5 +37,5 @@ def token_cosine(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 
 def trim_fold(c: ColumnOrName) -> Column:
-    """Trimmed, lower-cased value used to compare dirty category labels."""
-    return F.lower(F.trim(_c(c)))
+    """A label without white space of any kind around it, in lower case, for comparing dirty labels."""
+    return F.lower(F.regexp_replace(_c(c), r"^\s+|\s+$", ""))

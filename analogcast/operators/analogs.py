@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from analogcast.functions.text import token_cosine, token_set
-from analogcast.operators.search import (HINT_ATTRIBUTES, approx_vector_top_k,
-                                         constrained_top_k, token_top_k, vector_top_k)
+from analogcast.functions.text import token_cosine, token_set, trim_fold
+from analogcast.operators.search import HINT_ATTRIBUTES, constrained_top_k, token_top_k, vector_top_k
+from analogcast.operators.vector_groups import VectorGroups, keep_lazy
 
 K = 3
 
 
-def _fold(c) -> F.Column:
-    """Trim surrounding white space and lower-case, for comparing dirty labels."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
 def candidate_products(catalog: DataFrame, current: DataFrame) -> DataFrame:
     """Catalog products with a current vector and a description: the search space."""
     return (catalog.filter(F.col("description").isNotNull())
@@ -42,17 +39,22 @@ def history_queries(catalog: DataFrame, current: DataFrame, items: DataFrame) ->
                     F.col("description").alias("query_description")))
 
 
-def blend_ratios(queries: DataFrame, candidates: DataFrame, k: int = K,
-                 exclude_self: bool = False, approximate: bool = False) -> DataFrame:
+def blend_ratios(queries: DataFrame, candidates: DataFrame, k: int = K, exclude_self: bool = False,
+                 groups: VectorGroups | None = None, keep: Callable[[DataFrame], DataFrame] = keep_lazy) -> DataFrame:
     """Top ``k`` analogs per query by vector, rescored by text and weighted.
 
     ``ai_similarity`` is the token cosine of the two descriptions and
     ``blend_ratio = 100 * s / sum(s)`` within the query, with
     ``s = max(ai_similarity, 0)`` and null counted as 0; null when the sum is 0.
+    ``groups`` are those of the candidates' vectors, where they exist already.
     """
-    search = approx_vector_top_k if approximate else vector_top_k
-    top = search(queries.select("query_id", "qvec"), candidates.select("cand_id", "cvec"), k,
-                 exclude_self=exclude_self)
+    top = vector_top_k(queries.select("query_id", "qvec"), groups or candidates.select("cand_id", "cvec"), k,
+                       exclude_self=exclude_self, keep=keep)
+    return rescored(top, queries, candidates)
+
+
+def rescored(top: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Matches ``top(query_id, cand_id, rank, score)`` rescored by text and weighted."""
     j = (top.join(queries.select("query_id", "query_description"), "query_id")
          .join(candidates.select("cand_id", "title", "description"), "cand_id"))
     ai = token_cosine(token_set("query_description"), token_set("description"))
@@ -85,13 +87,14 @@ def global_blend_weights(ratios: DataFrame) -> DataFrame:
                          F.try_divide(s, F.when(total != 0, total)).alias("blend_ratio_global"))
 
 
-def text_top_k(new_products: DataFrame, catalog: DataFrame, k: int = K) -> DataFrame:
+def text_top_k(new_products: DataFrame, catalog: DataFrame, k: int = K,
+               keep: Callable[[DataFrame], DataFrame] = keep_lazy) -> DataFrame:
     """Top ``k`` catalog products per new product by token cosine of descriptions."""
     q = new_products.select(F.col("new_product_id").alias("query_id"),
                             token_set("description").alias("qtokens"))
     c = catalog.filter(F.col("description").isNotNull()).select(
         F.col("product_id").alias("cand_id"), token_set("description").alias("ctokens"))
-    return token_top_k(q, c, k).select(F.col("query_id").alias("query_product_id"),
+    return token_top_k(q, c, k, keep=keep).select(F.col("query_id").alias("query_product_id"),
                                        F.col("cand_id").alias("matched_product_id"), "rank", "score")
 
 
@@ -109,7 +112,7 @@ def parse_hints(new_products: DataFrame) -> DataFrame:
             .select("new_product_id", F.posexplode(kept).alias("pos", "part"))
             .select("new_product_id",
                     (F.col("pos") + 1).cast("int").alias("position"),
-                    _fold(F.regexp_extract("part", pattern, 1)).alias("attr"),
+                    trim_fold(F.regexp_extract("part", pattern, 1)).alias("attr"),
                     F.regexp_extract("part", pattern, 2).alias("op"),
                     F.regexp_replace(F.regexp_extract("part", pattern, 3), r"^\s+|\s+$", "").alias("value")))
 
@@ -121,7 +124,7 @@ def query_hints(hints: DataFrame) -> DataFrame:
     catalog attributes.
     """
     known = hints.filter(F.col("attr").isin(HINT_ATTRIBUTES))
-    h = F.struct("attr", _fold(F.col("value")).alias("value"))
+    h = F.struct("attr", trim_fold(F.col("value")).alias("value"))
     return known.groupBy("new_product_id").agg(
         F.filter(F.collect_list(F.when(F.col("op") == "=", h)), lambda x: x.isNotNull()).alias("hard"),
         F.filter(F.collect_list(F.when(F.col("op") == "~", h)), lambda x: x.isNotNull()).alias("soft_hints"))
@@ -129,18 +132,18 @@ def query_hints(hints: DataFrame) -> DataFrame:
 
 def folded_candidates(candidates: DataFrame) -> DataFrame:
     """Candidates with hint attributes folded for comparison."""
-    return candidates.select("cand_id", "cvec", *[_fold(F.col(a)).alias(a) for a in HINT_ATTRIBUTES])
+    return candidates.select("cand_id", "cvec", *[trim_fold(F.col(a)).alias(a) for a in HINT_ATTRIBUTES])
 
 
-def constrained_analogs(queries: DataFrame, candidates: DataFrame, hints: DataFrame,
-                        k: int = K) -> DataFrame:
+def constrained_analogs(queries: DataFrame, candidates: DataFrame, hints: DataFrame, k: int = K,
+                        keep: Callable[[DataFrame], DataFrame] = keep_lazy) -> DataFrame:
     """Top ``k`` analogs per query that meet its hard hints, preferring its soft ones."""
     qh = query_hints(hints).withColumnRenamed("new_product_id", "query_id")
     empty = F.array().cast("array<struct<attr:string,value:string>>")
     q = (queries.join(qh, "query_id", "left")
          .select("query_id", "qvec", F.coalesce("hard", empty).alias("hard"),
                  F.coalesce("soft_hints", empty).alias("soft_hints")))
-    top = constrained_top_k(q, folded_candidates(candidates), k)
+    top = constrained_top_k(q, folded_candidates(candidates), k, keep=keep)
     return top.select(F.col("query_id").alias("query_product_id"),
                       F.col("cand_id").alias("matched_product_id"), "rank",
                       F.col("soft_matches").cast("int").alias("soft_matches"),
@@ -152,12 +155,12 @@ def hint_conformance(ratios: DataFrame, hints: DataFrame, catalog: DataFrame) ->
     known = hints.filter(F.col("attr").isin(HINT_ATTRIBUTES))
     pairs = ratios.select("query_product_id", "matched_product_id")
     attrs = catalog.select(F.col("product_id").alias("matched_product_id"),
-                           *[_fold(F.col(a)).alias(a) for a in HINT_ATTRIBUTES])
+                           *[trim_fold(F.col(a)).alias(a) for a in HINT_ATTRIBUTES])
     long_attrs = attrs.select("matched_product_id", F.explode(F.create_map(
         *[x for a in HINT_ATTRIBUTES for x in (F.lit(a), F.col(a))])).alias("attr", "cand_value"))
     ph = (pairs.join(known.withColumnRenamed("new_product_id", "query_product_id"), "query_product_id")
           .join(long_attrs, ["matched_product_id", "attr"], "left")
-          .withColumn("met", F.coalesce(F.col("cand_value") == _fold(F.col("value")), F.lit(False))))
+          .withColumn("met", F.coalesce(F.col("cand_value") == trim_fold(F.col("value")), F.lit(False))))
     per_pair = ph.groupBy("query_product_id", "matched_product_id").agg(
         F.bool_and(F.when(F.col("op") == "=", F.col("met"))).alias("hard_ok"),
         F.count_if((F.col("op") == "~") & F.col("met")).alias("soft_met"))
@@ -186,11 +189,11 @@ def category_checks(ratios: DataFrame, new_products: DataFrame, catalog: DataFra
     and case-folded; a null never matches.
     """
     q = new_products.select(F.col("new_product_id").alias("query_product_id"),
-                            _fold(F.col("category")).alias("q_cat"),
-                            _fold(F.col("subcategory")).alias("q_sub"))
+                            trim_fold(F.col("category")).alias("q_cat"),
+                            trim_fold(F.col("subcategory")).alias("q_sub"))
     a = catalog.select(F.col("product_id").alias("matched_product_id"),
-                       _fold(F.col("category")).alias("a_cat"),
-                       _fold(F.col("subcategory")).alias("a_sub"))
+                       trim_fold(F.col("category")).alias("a_cat"),
+                       trim_fold(F.col("subcategory")).alias("a_sub"))
     j = (ratios.select("query_product_id", "matched_product_id")
          .join(q, "query_product_id", "left").join(a, "matched_product_id", "left"))
     same = F.coalesce((F.col("q_cat") == F.col("a_cat")) & (F.col("q_sub") == F.col("a_sub")),
@@ -212,9 +215,9 @@ def category_flags(ratios: DataFrame, new_products: DataFrame, catalog: DataFram
     A query without such pairs gets all four flags false.
     """
     q = new_products.select(F.col("new_product_id").alias("query_product_id"),
-                            _fold(F.col("category")).alias("q_cat"), _fold(F.col("subcategory")).alias("q_sub"))
+                            trim_fold(F.col("category")).alias("q_cat"), trim_fold(F.col("subcategory")).alias("q_sub"))
     a = catalog.select(F.col("product_id").alias("matched_product_id"),
-                       _fold(F.col("category")).alias("a_cat"), _fold(F.col("subcategory")).alias("a_sub"))
+                       trim_fold(F.col("category")).alias("a_cat"), trim_fold(F.col("subcategory")).alias("a_sub"))
     pairs = (ratios.select("query_product_id", "matched_product_id")
              .join(q, "query_product_id").join(a, "matched_product_id")
              .filter((F.col("q_cat") == F.col("a_cat")) & (F.col("q_sub") == F.col("a_sub"))))

@@ -1,33 +1,34 @@
 """Top-k analog search over descriptions: by vector cosine, token cosine or under hints.
 
-Exact search has to compare every query with every candidate, but it never
-materialises those pairs as rows. Both sides are hashed into blocks of bounded
-size; each (query block, candidate block) pair is one co-group, scored with a
-vectorised NumPy kernel that returns only the best few candidates per query.
-A final window over at most ``k x blocks`` rows per query picks the result.
-
-* No group holds more than ``query_block`` queries and ``cand_block``
-  candidates, whatever the data; a blocking key holding a third of all rows
-  simply gets more blocks.
-* Only block-local winners are shuffled: at most about ``k`` rows per query
-  and candidate block.
-* With ``keys`` the same machinery restricts each query to candidates that
-  share a blocking key (LSH buckets for approximate search).
-
-Ranking is by score rounded to 9 decimals, descending, then candidate id.
-Scores are float64 cosines (or exact token-set cosines) from the kernel. The
-kernel keeps every candidate within 1e-9 of a block's k-th score, so rounding
-differences between engines cannot drop a candidate before the final window.
+No search compares every query with every candidate. Each first finds a good enough
+match among a few candidates, and then only looks where a better one may lie:
+
+* vectors are held in groups, and a group whose bound is below the score already
+  reached is skipped (:mod:`analogcast.operators.vector_groups`);
+* texts are listed under their tokens, rare ones first, and two texts that are similar
+  enough share one of the first tokens of both;
+* hard hints are join keys: a query meets only candidates that satisfy one of them.
+
+Pairs never become rows. Under each key, queries and candidates are cut into blocks of
+bounded size, and a vectorised kernel returns only the best few candidates per query
+and block. A key that holds a third of all rows simply gets more blocks.
+
+Ranking is by score rounded to 9 decimals, descending, then candidate id. Scores are
+float64 and come from the kernel, which keeps every candidate within 1e-9 of a
+block's k-th score, so rounding cannot drop one before the final ranking.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from analogcast.operators.vector_groups import VectorGroups, keep_lazy
 
 # Attributes a hint may constrain; hints on anything else are ignored.
 HINT_ATTRIBUTES = ["brand", "category", "subcategory", "gender", "season", "fit", "color",
@@ -244,104 +245,118 @@ def _rank(pairs: DataFrame, k: int, soft: bool = False) -> DataFrame:
             .filter(F.col("rank") <= k))
 
 
-def vector_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
-                 exclude_self: bool = False, keys: list[str] | None = None,
-                 query_block: int = 1024, cand_block: int = 4096) -> DataFrame:
-    """Top ``k`` candidates per query by cosine of vectors.
+def _floors(hits: DataFrame, k: int) -> DataFrame:
+    """``query_id, floor``: the k-th best score found so far; null with fewer than ``k`` scores."""
+    return _rank(_best_pairs(hits), k).groupBy("query_id").agg(
+        F.when(F.count("score") == k, F.min("score")).alias("floor"))
+
+
+def vector_top_k(queries: DataFrame, candidates: DataFrame | VectorGroups, k: int = 3, *,
+                 exclude_self: bool = False, approximate: bool = False, query_block: int = 1024,
+                 cand_block: int = 4096, keep: Callable[[DataFrame], DataFrame] = keep_lazy) -> DataFrame:
+    """Top ``k`` candidates per query by cosine of vectors, as ``query_id, cand_id, rank, score``.
 
-    ``queries(query_id, qvec)`` and ``candidates(cand_id, cvec)`` hold array
-    vectors. Returns ``query_id, cand_id, rank, score`` with the cosine
-    recomputed in Spark in double precision for the pairs kept.
+    ``queries(query_id, qvec)`` and ``candidates(cand_id, cvec)`` hold array vectors;
+    candidates that are searched more than once may be given as their groups. Exact
+    search first looks into each query's nearest groups and then into all whose bounds
+    allow a better match. An approximate one looks only into the nearest groups, as
+    many as hold 98% of the nearest neighbours in a sample of the candidates. ``keep``
+    stores frames that are read twice.
     """
-    qv = queries.select("query_id", F.col("qvec").cast("array<double>").alias("qvec"),
-                        *(keys or []))
-    cv = candidates.select("cand_id", F.col("cvec").cast("array<double>").alias("cvec"),
-                           *(keys or []))
-    hits = _blocked(qv, cv, _cosine_kernel(k, exclude_self), keys or [], query_block, cand_block)
+    groups = candidates if isinstance(candidates, VectorGroups) else VectorGroups.of(candidates, keep)
+    qv = queries.select("query_id", F.col("qvec").cast("array<double>").alias("qvec"))
+    need = k + int(exclude_self)
+
+    def search(of: DataFrame) -> DataFrame:
+        return _blocked(of, groups.members, _cosine_kernel(k, exclude_self), ["group"], query_block, cand_block)
+
+    if approximate:
+        hits = search(groups.nearest(qv, need, groups.probes(k)))
+    else:
+        first = keep(search(groups.nearest(qv, need)))
+        rest = groups.others(qv.join(_floors(first, k), "query_id", "left"), need)
+        hits = first.unionByName(search(rest))
     return _rank(_best_pairs(hits), k).select("query_id", "cand_id", "rank", "score")
 
 
-def token_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
-                query_block: int = 512, cand_block: int = 1024) -> DataFrame:
+# Candidates that every text query is compared with first.
+PILOT = 512
+
+
+def _by_rarity(rows: DataFrame, key: str, tokens: str, frequency: DataFrame) -> DataFrame:
+    """``rows`` with one row per token: ``token`` and ``place``, 0 for the token that fewest candidates hold."""
+    counted = (rows.select(key, F.explode(tokens).alias("token")).join(frequency, "token", "left")
+               .groupBy(key).agg(F.array_sort(F.collect_list(
+                   F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))).alias("_rare")))
+    return (rows.join(counted, key).select(*rows.columns, F.posexplode("_rare").alias("place", "_t"))
+            .withColumn("token", F.col("_t.token")).drop("_t"))
+
+
+def _may_match(tokens: str, floor: Column) -> Column:
+    """Whether a token's place lets it be the rarest that two texts of cosine ``floor`` or more share.
+
+    Such texts share at least ``floor**2`` of the tokens of either.
+    """
+    size = F.size(tokens)
+    shared = F.greatest(F.lit(1), F.ceil(F.pow(F.greatest(floor - 2e-9, F.lit(0.0)), F.lit(2)) * size - 1e-9))
+    return F.col("place") <= size - shared
+
+
+def token_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *, query_block: int = 512,
+                cand_block: int = 1024, pilot: int = PILOT,
+                keep: Callable[[DataFrame], DataFrame] = keep_lazy) -> DataFrame:
     """Top ``k`` candidates per query by token-set cosine.
 
     ``queries(query_id, qtokens)`` and ``candidates(cand_id, ctokens)`` hold
     distinct-token arrays. Scores are exact: an integer intersection count
-    over a square root of set sizes.
+    over a square root of set sizes. The best scores among ``pilot`` candidates say
+    how many tokens a better match must share, and so how far down each text's tokens,
+    from the rarest on, the two must meet. ``keep`` stores frames that are read twice.
     """
     q = queries.filter(F.size("qtokens") > 0).select("query_id", "qtokens")
-    c = candidates.filter(F.size("ctokens") > 0).select("cand_id", "ctokens")
-    hits = _blocked(q, c, _token_kernel(k), [], query_block, cand_block)
-    return _rank(_best_pairs(hits), k).select("query_id", "cand_id", "rank", "score")
-
-
-def constrained_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
-                      query_block: int = 1024, cand_block: int = 4096) -> DataFrame:
+    c = keep(candidates.filter(F.size("ctokens") > 0).select("cand_id", "ctokens"))
+    # The least ids are there for queries that share no token with enough candidates.
+    few = (c.orderBy(F.xxhash64("cand_id"), "cand_id").limit(pilot)
+           .union(c.orderBy("cand_id").limit(2 * k)).dropDuplicates(["cand_id"]))
+    first = keep(_blocked(q, few, _token_kernel(k), [], query_block, cand_block))
+    frequency = keep(c.select(F.explode("ctokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")))
+    floor = F.coalesce("floor", F.lit(0.0))
+    asked = keep(_by_rarity(q.join(_floors(first, k), "query_id", "left"), "query_id", "qtokens", frequency)
+                 .filter(_may_match("qtokens", floor)).select("query_id", "qtokens", "token", floor.alias("floor")))
+    least = asked.groupBy("token").agg(F.min("floor").alias("least"))
+    listed = (_by_rarity(c, "cand_id", "ctokens", frequency).join(least, "token")
+              .filter(_may_match("ctokens", F.col("least"))).select("cand_id", "ctokens", "token"))
+    hits = _blocked(asked.drop("floor"), listed, _token_kernel(k), ["token"], query_block, cand_block)
+    return _rank(_best_pairs(first.unionByName(hits)), k).select("query_id", "cand_id", "rank", "score")
+
+
+def constrained_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *, query_block: int = 1024,
+                      cand_block: int = 4096, keep: Callable[[DataFrame], DataFrame] = keep_lazy) -> DataFrame:
     """Top ``k`` eligible candidates per query under hard and soft hints.
 
     ``queries(query_id, qvec, hard, soft_hints)`` carries arrays of
     ``struct(attr, value)`` with folded values; ``candidates`` carries
     ``cand_id, cvec`` and the folded hint attributes. Eligible candidates meet
-    every hard hint; they rank by soft hints met, then cosine, then id.
+    every hard hint; they rank by soft hints met, then cosine, then id. A query is
+    joined with the candidates that meet the rarest of its hard hints; only one
+    without hard hints meets them all.
     """
     qv = queries.select("query_id", F.col("qvec").cast("array<double>").alias("qvec"),
                         "hard", "soft_hints")
     cv = candidates.select("cand_id", F.col("cvec").cast("array<double>").alias("cvec"),
                            *HINT_ATTRIBUTES)
-    hits = _blocked(qv, cv, _constrained_kernel(k), [], query_block, cand_block)
+    met = [F.struct(F.lit(a).alias("attr"), F.col(a).alias("value")) for a in HINT_ATTRIBUTES]
+    anything = F.struct(F.lit("").alias("attr"), F.lit("").alias("value"))
+    entered = cv.withColumn("hint", F.explode(F.array(anything, *met))).filter("hint.value is not null")
+    common = entered.groupBy("hint").agg(F.count("*").alias("n"))
+    wanted = qv.select("query_id", F.explode(F.when(F.size("hard") > 0, F.col("hard")).otherwise(F.array(anything)))
+                       .alias("hint")).join(common, "hint", "left")
+    # A hint that no candidate meets is the rarest of all, and leaves its query without a match.
+    rarest = keep(wanted.groupBy("query_id").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "hint")).alias("_r")).select("query_id", "_r.hint"))
+    entered = entered.join(rarest.select("hint").distinct(), "hint", "left_semi")
+    keys = [F.col("hint.attr").alias("hint_attr"), F.col("hint.value").alias("hint_value")]
+    hits = _blocked(qv.join(rarest, "query_id").select("*", *keys).drop("hint"), entered.select("*", *keys).drop("hint"),
+                    _constrained_kernel(k), ["hint_attr", "hint_value"], query_block, cand_block)
     return (_rank(_best_pairs(hits), k, soft=True)
             .select("query_id", "cand_id", "rank", F.col("soft").alias("soft_matches"), "score"))
-
-
-def hyperplanes(dim: int, tables: int, bits: int, seed: int = 7) -> list[list[list[float]]]:
-    """Random hyperplanes for sign LSH: ``tables`` groups of ``bits`` normals."""
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, dim))
-    return planes.tolist()
-
-
-def _code_udf(planes: list[list[list[float]]]):
-    """Vectorised sign-LSH codes: one matrix product per Arrow batch."""
-    p = np.asarray(planes, dtype=np.float64)
-    tables, bits, dim = p.shape
-    flat = p.reshape(tables * bits, dim).T
-    weights = (1 << np.arange(bits)).astype(np.int64)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def codes(vecs: pd.Series) -> pd.Series:
-        if len(vecs) == 0:
-            return pd.Series([], dtype=object)
-        m = np.vstack([np.asarray(v, dtype=np.float64) for v in vecs])
-        signs = (m @ flat >= 0).reshape(len(vecs), tables, bits)
-        out = (signs * weights).sum(axis=2).astype(np.int32)
-        return pd.Series(list(out))
-    return codes
-
-
-def lsh_buckets(df: DataFrame, vec: str, planes: list[list[list[float]]]) -> DataFrame:
-    """One row per input row and hash table, with the row's sign-LSH bucket code.
-
-    Bit ``b`` of table ``t`` is whether the vector lies on the positive side of
-    plane ``(t, b)``.
-    """
-    codes = _code_udf(planes)(F.col(vec).cast("array<double>"))
-    return df.select("*", F.posexplode(codes).alias("lsh_table", "lsh_code"))
-
-
-def approx_vector_top_k(queries: DataFrame, candidates: DataFrame, k: int = 3, *,
-                        exclude_self: bool = False, dim: int = 32, tables: int = 12, bits: int = 6,
-                        seed: int = 7, query_block: int = 1024, cand_block: int = 4096) -> DataFrame:
-    """Approximate top ``k`` by cosine: exact search within shared LSH buckets.
-
-    A query is compared only with candidates sharing a bucket in at least one
-    of ``tables`` hash tables, which cuts the work to about
-    ``tables / 2**bits`` of exact search. Returned scores are exact cosines.
-    """
-    planes = hyperplanes(dim, tables, bits, seed)
-    qb = lsh_buckets(queries.select("query_id", "qvec"), "qvec", planes)
-    cb = lsh_buckets(candidates.select("cand_id", "cvec"), "cvec", planes)
-    qv = qb.select("query_id", F.col("qvec").cast("array<double>").alias("qvec"), "lsh_table", "lsh_code")
-    cv = cb.select("cand_id", F.col("cvec").cast("array<double>").alias("cvec"), "lsh_table", "lsh_code")
-    hits = _blocked(qv, cv, _cosine_kernel(k, exclude_self), ["lsh_table", "lsh_code"],
-                    query_block, cand_block)
-    return _rank(_best_pairs(hits), k).select("query_id", "cand_id", "rank", "score")

@@ -37,26 +37,26 @@ def global_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_top_k_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three catalog analogs per new product by shared description words."""
-    t = LaunchData(spark, data_dir).t
-    return analogs.text_top_k(t.new_products, t.product_catalog)
+    d = LaunchData(spark, data_dir)
+    return analogs.text_top_k(d.t.new_products, d.t.product_catalog, keep=d.ws.cut_lineage)
+
+
+def _approximate(d: LaunchData, queries: DataFrame, exclude_self: bool = False) -> DataFrame:
+    top = search.vector_top_k(queries, d.groups, exclude_self=exclude_self, approximate=True)
+    return top.select(F.col("query_id").alias("query_product_id"), F.col("cand_id").alias("matched_product_id"),
+                      "rank", F.col("score").alias("match_score"))
 
 
 def approx_top_k_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate vector search (LSH buckets) for new products."""
+    """Approximate vector search for new products, in the nearest groups of the catalog."""
     d = LaunchData(spark, data_dir)
-    top = search.approx_vector_top_k(d.new_queries, d.candidates)
-    return top.select(F.col("query_id").alias("query_product_id"),
-                      F.col("cand_id").alias("matched_product_id"), "rank",
-                      F.col("score").alias("match_score"))
+    return _approximate(d, d.new_queries)
 
 
 def approx_history_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate vector search among historical items, never matching an item to itself."""
     d = LaunchData(spark, data_dir)
-    top = search.approx_vector_top_k(d.history_queries, d.candidates, exclude_self=True)
-    return top.select(F.col("query_id").alias("query_product_id"),
-                      F.col("cand_id").alias("matched_product_id"), "rank",
-                      F.col("score").alias("match_score"))
+    return _approximate(d, d.history_queries, exclude_self=True)
 
 
 def parse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def parse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def constrained_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three analogs per new product meeting its hard hints, preferring its soft ones."""
     d = LaunchData(spark, data_dir)
-    return analogs.constrained_analogs(d.new_queries, d.candidates, d.hints)
+    return analogs.constrained_analogs(d.new_queries, d.candidates, d.hints, keep=d.ws.cut_lineage)
 
 
 def hint_conformance_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from analogcast.functions.calendar import iso_week, iso_week_monday, iso_year, month_start
 from analogcast.operators import analogs, catalog, fiscal, sales, signature
+from analogcast.operators.vector_groups import VectorGroups
 from analogcast.sources.readers import Tables
 from analogcast.sources.tables import Workspace
 
@@ -117,6 +118,11 @@ class LaunchData:
     def candidates(self) -> DataFrame:
         return analogs.candidate_products(self.t.product_catalog, self.vectors)
 
+    @cached_property
+    def groups(self) -> VectorGroups:
+        """The candidates' vectors in groups, for every search of the job."""
+        return VectorGroups.of(self.candidates, self.ws.cut_lineage)
+
     @cached_property
     def new_queries(self) -> DataFrame:
         return analogs.new_product_queries(self.t.new_products, self.vectors)
@@ -124,7 +130,8 @@ class LaunchData:
     @cached_property
     def ratios(self) -> DataFrame:
         """Blend ratios, checkpointed so the analog search runs once per job."""
-        return self._keep("ratios", analogs.blend_ratios(self.new_queries, self.candidates))
+        return self._keep("ratios", analogs.blend_ratios(self.new_queries, self.candidates, groups=self.groups,
+                                                         keep=self.ws.cut_lineage))
 
     @cached_property
     def signatures(self) -> DataFrame:
@@ -152,7 +159,8 @@ class LaunchData:
     def history_ratios(self) -> DataFrame:
         """Backtest blend ratios (no item is its own analog), checkpointed."""
         return self._keep("history_ratios",
-                          analogs.blend_ratios(self.history_queries, self.candidates, exclude_self=True))
+                          analogs.blend_ratios(self.history_queries, self.candidates, exclude_self=True,
+                                               groups=self.groups, keep=self.ws.cut_lineage))
 
     @cached_property
     def history_signatures(self) -> DataFrame:

@@ -55,36 +55,60 @@ def test_exclude_self(spark):
     assert all(qid not in v for qid, v in got.items())
 
 
-def test_approximate_search_recall(spark):
-    q = _vectors(4, 60, "q")
-    c = _vectors(5, 600, "c")
-    qd = spark.createDataFrame(q, "query_id string, qvec array<double>")
-    cd = spark.createDataFrame(c, "cand_id string, cvec array<double>")
-    got = search.approx_vector_top_k(qd, cd, 3, dim=DIM, tables=12, bits=4).collect()
-    exact = _brute(q, c, 3)
-    third = {}
-    for qid, qv in q:
-        qv = np.asarray(qv)
-        s = sorted((round(float(qv @ np.asarray(cv) / (np.linalg.norm(qv) * np.linalg.norm(cv))), 9)
-                    for _, cv in c), reverse=True)
-        third[qid] = s[2]
-    hits = sum(1 for r in got if round(r["score"], 9) >= third[r["query_id"]])
-    assert hits / (3 * len(exact)) >= 0.9
-    assert len({(r["query_id"], r["cand_id"]) for r in got}) == len(got)
+def _clustered(seed, n, prefix, spread=0.4):
+    """Made-up vectors around ten common directions, as descriptions of ten product lines."""
+    rng = np.random.default_rng(seed)
+    lines = np.random.default_rng(99).standard_normal((10, DIM))
+    m = lines[rng.integers(0, 10, n)] + spread * rng.standard_normal((n, DIM))
+    return [(f"{prefix}{i:04d}", [float(x) for x in row]) for i, row in enumerate(m)]
 
 
-def test_token_search_matches_brute_force(spark):
+def test_grouped_search_is_exact_and_skips_most_groups(spark):
+    from analogcast.operators.vector_groups import VectorGroups
+    q, c = _clustered(7, 50, "q", 0.2), _clustered(8, 1500, "c", 0.2)
+    c += [("zero", [0.0] * DIM)] + [(f"copy{i}", c[0][1]) for i in range(300)]
+    assert _run(spark, q, c) == _brute(q, c[:1500] + c[1501:], 3)
+    groups = VectorGroups.of(spark.createDataFrame(c, "cand_id string, cvec array<double>"))
+    qd = spark.createDataFrame([(*x, 0.97) for x in q], "query_id string, qvec array<double>, floor double")
+    visited = groups.others(qd, 3).toPandas()["group"]
+    assert groups.size[visited].sum() < 0.3 * len(q) * len(c)
+
+
+def test_few_candidates_and_queries_without_direction(spark):
+    c = [("a", [1.0, 0.0]), ("b", [0.0, 1.0])]
+    assert _run(spark, [("q", [1.0, 0.1]), ("zero", [0.0, 0.0])], c) == {"q": ["a", "b"], "zero": ["a", "b"]}
+    assert _run(spark, c, c, exclude_self=True) == {"a": ["b"], "b": ["a"]}
+    assert _run(spark, [("q", [1.0, 0.1])], []) == {}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_approximate_jobs_reach_their_recall(spark, data_root, folder):
+    from analogcast.plans import analog_jobs
+    from analogcast.plans.context import LaunchData
+    d = LaunchData(spark, f"{data_root}/{folder}")
+    for job, queries, itself in ((analog_jobs.approx_top_k_analogs, d.new_queries, False),
+                                 (analog_jobs.approx_history_analogs, d.history_queries, True)):
+        got = job(spark, f"{data_root}/{folder}").toPandas()
+        want = {r["query_id"]: r for r in search.vector_top_k(queries, d.groups, exclude_self=itself)
+                .groupBy("query_id").agg(F.min(F.round("score", 9)).alias("floor"), F.count("*").alias("n")).collect()}
+        hits = sum(round(s, 9) >= want[q]["floor"] for q, s in zip(got["query_product_id"], got["match_score"]))
+        assert hits >= 0.9 * sum(w["n"] for w in want.values())
+        assert not got.duplicated(["query_product_id", "matched_product_id"]).any()
+
+
+@pytest.mark.parametrize("pilot", [5, 60])
+def test_token_search_matches_brute_force(spark, pilot):
     rng = np.random.default_rng(6)
     words = [f"w{i}" for i in range(40)]
     def text(n):
         return sorted(set(rng.choice(words, n)))
-    q = [(f"q{i}", text(8)) for i in range(15)] + [("empty", [])]
+    q = [(f"q{i}", text(8)) for i in range(15)] + [("empty", []), ("strange", ["unseen"])]
     c = [(f"c{i:03d}", text(int(rng.integers(3, 15)))) for i in range(120)]
     c += [("c900", list(q[0][1])), ("c901", list(q[0][1]))]  # copies score 1 and tie
     qd = spark.createDataFrame(q, "query_id string, qtokens array<string>")
     cd = spark.createDataFrame(c, "cand_id string, ctokens array<string>")
     got = {}
-    for r in search.token_top_k(qd, cd, 3, query_block=4, cand_block=25).collect():
+    for r in search.token_top_k(qd, cd, 3, query_block=4, cand_block=25, pilot=pilot).collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["cand_id"], r["score"]))
     for qid, qt in q:
         if not qt:
