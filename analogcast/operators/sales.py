@@ -276,6 +276,21 @@ def store_weeks(pos: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFr
                        .agg(F.count(F.lit(1)).alias("lines")), catalog)
 
 
+def launch_store_units(pos: DataFrame, catalog: DataFrame, stores: DataFrame, launches: DataFrame,
+                       horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """``item_id, store_id, units``: clean lines of the first ``horizon`` months, netted per store.
+
+    Lines are rolled up before they meet the launches. More returns than sales count as 0.
+    """
+    weekly = _of_catalog(_in_known_stores(pos, stores)
+                         .groupBy("item_id", "store_id", week_monday("sold_at").alias("week_start"))
+                         .agg(F.sum("units").alias("units")), catalog)
+    return (weekly.join(launches.select("item_id", "launch_week_start"), "item_id")
+            .filter((F.col("week_start") >= F.col("launch_week_start"))
+                    & (months_after("launch_week_start", "week_start") < horizon))
+            .groupBy("item_id", "store_id").agg(F.greatest(F.sum("units"), F.lit(0)).alias("units")))
+
+
 def door_counts(sold: DataFrame, horizon: int = HORIZON_MONTHS, online_store_id: int = 1) -> DataFrame:
     """Distinct selling stores per item over months 0 to 5, and its online share of lines.
 

@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 
 from analogcast.operators import catalog, embedding
 from analogcast.plans.context import LaunchData
-from analogcast.sources.readers import read_table
+from analogcast.sources.readers import read_csv, read_table
+from analogcast.sources.schemas import CSV_EXPORTS
 from analogcast.sources.tables import Workspace, row_counts
 
 # Dimension and plan tables loaded as they are by the ingest, in report order.
@@ -39,6 +40,20 @@ def ingest_reference_tables(spark: SparkSession, data_dir: str,
     return row_counts(written)
 
 
+def load_csv_exports(spark: SparkSession, csv_dir: str, workspace: Workspace) -> DataFrame:
+    """Load the catalog, monthly actuals, scale features and new products from CSV exports.
+
+    ``csv_dir`` holds a folder or file of each name. Every table is read under its
+    declared schema and replaces the named table; a value that does not fit fails the
+    job and leaves that table as it was. The rows loaded per table are
+    written to ``csv_rows_loaded``. Returns the catalog.
+    """
+    written = {name: workspace.write(read_csv(spark, f"{csv_dir}/{name}", schema), name)
+               for name, schema in CSV_EXPORTS.items()}
+    workspace.write(row_counts(written), "csv_rows_loaded")
+    return written["product_catalog"]
+
+
 def _read_or_none(ws: Workspace, name: str) -> DataFrame | None:
     """The stored table ``name``, or None when it has not been written yet."""
     try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from analogcast.sources.schemas import TABLES
@@ -38,17 +39,29 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df.select(*[f.name for f in schema.fields])
 
 
+# UTF-8 with a header line, commas, and doubled quotes in quoted text. White space and
+# line breaks in a text are part of it.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# What a quoted empty text is read as, to tell it from null, which has no quotes.
+EMPTY_TEXT = "\x00"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Export a table so that :func:`read_csv` gives back every value: null as nothing, empty text as ``""``."""
+    df.write.options(**CSV_FORMAT).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a CSV file with a header, quoted commas and a declared schema.
+    """Load CSV files with a header under a declared schema.
 
-    FAILFAST mode makes a value that does not fit its type fail the job.
+    A value that does not fit its type, or a header with other names, fails the job.
+    Null and empty text stay apart; only a text that is a single NUL would become empty.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("mode", "FAILFAST")
-            .csv(path))
+    df = (spark.read.schema(schema).options(**CSV_FORMAT)
+          .options(multiLine=True, mode="FAILFAST", enforceSchema=False, emptyValue=EMPTY_TEXT).csv(path))
+    return df.select(*[F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                       if f.dataType == T.StringType() else F.col(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -171,3 +171,31 @@ TABLES: dict[str, T.StructType] = {
 }
 
 CLEAN_LINES = T.StructType(POS_TRANSACTIONS.fields + [T.StructField("sale_date", _DT, True)])
+
+# Tables that earlier runs or other systems export as CSV.
+MONTHLY_ACTUALS = _struct(
+    ("item_id", _S),
+    ("title", _S),
+    ("month_start", _DT),
+    ("month_offset", _I),
+    ("units_actual_month", _L),
+    ("promo_weeks", _L),
+    ("oos_weeks", _L),
+)
+
+SCALE_FEATURES = _struct(
+    ("item_id", _S),
+    *[(n, _S) for n in ("brand", "category", "subcategory", "gender", "season", "fit", "price_tier")],
+    ("msrp", _D),
+    ("launch_iso_year", _I),
+    ("launch_abs_week", _I),
+    *PLAN_FEATURES,
+    ("units_actual_6m_target", _L),
+)
+
+CSV_EXPORTS: dict[str, T.StructType] = {
+    "product_catalog": PRODUCT_CATALOG,
+    "monthly_actuals": MONTHLY_ACTUALS,
+    "scale_features": SCALE_FEATURES,
+    "new_products": NEW_PRODUCTS,
+}

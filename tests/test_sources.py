@@ -1,5 +1,6 @@
 """Readers, declared schemas, written tables and partitioning independence."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from analogcast.plans import sales_jobs
-from analogcast.sources.readers import read_csv, read_parquet
+from analogcast.sources.readers import read_csv, read_parquet, write_csv
 from analogcast.sources.tables import row_counts
 
 
@@ -79,3 +80,29 @@ def test_jobs_that_share_a_table_run_at_the_same_time(spark, workspace, data_roo
     with ThreadPoolExecutor(3) as pool:
         counts = list(pool.map(lambda job: job(spark, f"{data_root}/sf0.001", workspace).count(), jobs))
     assert all(counts)
+
+
+def test_csv_keeps_every_value(spark, tmp_path):
+    # Made-up texts with everything that CSV files tend to lose.
+    texts = [None, "", "a", " lead", "trail ", 'q"uo"te', '""', "back\\slash", "\\", 'end\\"x', "a,b", "l\nb", "c\r\nd", "e\rf",
+             " x ", "#c", "\t", "Ærø", '"', "\\N", "\n", "null"]
+    rows = [(i, t, 0.1 + i / 3, dt.datetime(2024, 1, 1, 2, 3, 4, i + 1)) for i, t in enumerate(texts)] + [(99, "x", None, None)]
+    df = spark.createDataFrame(rows, "id long, s string, d double, t timestamp_ntz")
+    write_csv(df, str(tmp_path / "t"))
+    back = read_csv(spark, str(tmp_path / "t"), df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    wrong = spark.createDataFrame([], "id long, s long, d double, t timestamp_ntz").schema
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path / "t"), wrong).collect()
+
+
+def test_exports_become_named_tables(spark, workspace, tmp_path):
+    from analogcast.plans import catalog_jobs
+    from analogcast.sources.schemas import CSV_EXPORTS
+    for name, schema in CSV_EXPORTS.items():
+        row = ["" if f.dataType.typeName() == "string" else None for f in schema.fields]
+        write_csv(spark.createDataFrame([tuple(row)], schema), str(tmp_path / name))
+    for _ in range(2):
+        assert catalog_jobs.load_csv_exports(spark, str(tmp_path), workspace).first()["title"] == ""
+        assert {tuple(r) for r in workspace.read("csv_rows_loaded").collect()} == {(n, 1) for n in CSV_EXPORTS}
+        assert all(workspace.read(n).schema == s for n, s in CSV_EXPORTS.items())
