@@ -151,7 +151,10 @@ def constrained_analogs(queries: DataFrame, candidates: DataFrame, hints: DataFr
 
 
 def hint_conformance(ratios: DataFrame, hints: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How well each query's unconstrained analogs meet its hard and soft hints."""
+    """How well each query's unconstrained analogs meet its hard and soft hints.
+
+    A soft hint on anything but a catalog attribute counts as one that no analog meets.
+    """
     known = hints.filter(F.col("attr").isin(HINT_ATTRIBUTES))
     pairs = ratios.select("query_product_id", "matched_product_id")
     attrs = catalog.select(F.col("product_id").alias("matched_product_id"),
@@ -164,7 +167,7 @@ def hint_conformance(ratios: DataFrame, hints: DataFrame, catalog: DataFrame) ->
     per_pair = ph.groupBy("query_product_id", "matched_product_id").agg(
         F.bool_and(F.when(F.col("op") == "=", F.col("met"))).alias("hard_ok"),
         F.count_if((F.col("op") == "~") & F.col("met")).alias("soft_met"))
-    n_soft = known.filter(F.col("op") == "~").groupBy("new_product_id").agg(
+    n_soft = hints.filter(F.col("op") == "~").groupBy("new_product_id").agg(
         F.count(F.lit(1)).alias("n_soft_hints")).withColumnRenamed("new_product_id", "query_product_id")
     j = (pairs.join(per_pair, ["query_product_id", "matched_product_id"], "left")
          .join(n_soft, "query_product_id", "left")

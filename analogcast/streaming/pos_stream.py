@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from analogcast.functions.calendar import month_start
+from analogcast.functions.calendar import month_start, week_monday
 from analogcast.operators import sales
 from analogcast.sources.schemas import CLEAN_LINES, POS_TRANSACTIONS
 from analogcast.sources.tables import Workspace
-from analogcast.streaming.tables import months_of, read_or_empty
+from analogcast.streaming.tables import earlier_batches, read_or_empty, without_stored, write_batch
 
 CLEAN_TABLE = "stream_clean_pos_lines"
 QUARANTINE_TABLE = "stream_quarantined_pos_lines"
 WEEKLY_LOG = "stream_item_week_totals"
+SEEN_LINES = "stream_counted_line_ids"
+SEEN_SCHEMA = T.StructType([T.StructField("txn_line_id", T.LongType())])
 
 CLEAN_TABLE_SCHEMA = T.StructType(CLEAN_LINES.fields + [T.StructField("sale_month", T.DateType())])
 QUARANTINE_SCHEMA = T.StructType([
@@ -28,18 +30,6 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()), T.StructField("reason", T.StringType())])
 
 
-def wall_clock_instant(ts: str) -> F.Column:
-    """A zone-free timestamp as the instant whose UTC wall clock it shows.
-
-    Watermarks need instants; reading the wall clock as UTC keeps Monday-aligned
-    weekly windows on local Mondays whatever the session time zone.
-    """
-    c = F.col(ts)
-    secs = (F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600
-            + F.minute(c) * 60 + F.second(c))
-    return F.timestamp_seconds(secs)
-
-
 def _source(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(POS_TRANSACTIONS)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
@@ -50,19 +40,17 @@ def start_pos_ingest(spark: SparkSession, landing: str, catalog: DataFrame, stor
     """Stream lines into the clean table and the quarantine, each line once.
 
     The first copy of a line to arrive decides whether it is clean; later copies
-    are dropped, also those of a rejected line. Clean copies share ``sold_at``, so
-    only the sale months of the batch are searched for them. A replayed batch
-    finds its lines stored and adds nothing.
+    are dropped, also those of a rejected line and those that differ in other columns.
+    A replayed batch finds its lines stored and adds nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         flagged = ws.cut_lineage(
             sales.with_rejection_reason(sales.first_deliveries(batch), catalog, stores)
             .withColumn("sale_date", F.to_date("sold_at"))
             .withColumn("sale_month", month_start("sale_date")))
-        clean = (read_or_empty(spark, ws, CLEAN_TABLE, CLEAN_TABLE_SCHEMA)
-                 .filter(F.col("sale_month").isin(months_of(flagged, "sale_date"))).select("txn_line_id"))
-        rejected = read_or_empty(spark, ws, QUARANTINE_TABLE, QUARANTINE_SCHEMA).select("txn_line_id")
-        fresh = ws.cut_lineage(flagged.join(clean.unionByName(rejected), "txn_line_id", "left_anti"))
+        stored = (read_or_empty(spark, ws, CLEAN_TABLE, CLEAN_TABLE_SCHEMA).select("txn_line_id")
+                  .unionByName(read_or_empty(spark, ws, QUARANTINE_TABLE, QUARANTINE_SCHEMA).select("txn_line_id")))
+        fresh = ws.cut_lineage(without_stored(flagged, stored, "txn_line_id"))
         (fresh.filter(F.col("reason").isNull()).select(*CLEAN_TABLE_SCHEMA.names)
          .write.mode("append").partitionBy("sale_month").parquet(ws.path(CLEAN_TABLE)))
         (fresh.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names)
@@ -87,42 +75,30 @@ def read_quarantine_table(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def start_monthly_totals(spark: SparkSession, landing: str, catalog: DataFrame, stores: DataFrame,
-                         ws: Workspace, lateness: str = "14 days", files_per_batch: int = 1) -> StreamingQuery:
-    """Keep weekly unit totals per item current, accepting lines up to ``lateness`` late.
-
-    ``sold_at`` is the event time. Copies are dropped within the watermark
-    before lines are validated, so that a rejected line's later copies do not count;
-    weeks are tumbling windows aligned on Mondays, and each micro-batch
-    appends the updated totals with its batch id; the latest batch's value of
-    a week is its current total, so a replayed batch changes nothing.
+                         ws: Workspace, lateness_days: int = 14, files_per_batch: int = 1) -> StreamingQuery:
+    """Keep weekly unit totals per item current, accepting lines up to ``lateness_days`` late.
+
+    The first copy of a line to arrive is the one that counts, or is rejected; its id is
+    kept, so that no later copy counts, however late it comes. Each micro-batch stores
+    the ids it has seen and what it adds to the weeks, and a replayed one replaces both.
     """
-    items = catalog.select(F.col("product_id").alias("item_id")).distinct()
-    known = stores.select("store_id").distinct()
-    lines = (_source(spark, landing, files_per_batch)
-             .withColumn("event_time", wall_clock_instant("sold_at"))
-             .withWatermark("event_time", lateness)
-             .dropDuplicatesWithinWatermark(["txn_line_id"])
-             .filter(F.col("units").isNotNull())
-             .join(items, "item_id").join(known, "store_id"))
-    weekly = (lines.groupBy("item_id", F.window("event_time", "7 days", "7 days", "4 days").alias("w"))
-              .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines")))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        week = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-        (batch.select("item_id", week.alias("week_start"), "units", "lines",
-                      F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("append").parquet(ws.path(WEEKLY_LOG)))
-
-    return (weekly.writeStream.outputMode("update").foreachBatch(append)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        seen = earlier_batches(spark, ws, SEEN_LINES, SEEN_SCHEMA, batch_id)
+        fresh = ws.cut_lineage(without_stored(sales.first_deliveries(batch), seen, "txn_line_id"))
+        write_batch(ws, SEEN_LINES, fresh.select("txn_line_id"), batch_id)
+        timely = F.col("received_at") <= F.col("sold_at") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+        clean = sales.with_rejection_reason(fresh.filter(timely), catalog, stores).filter("reason is null")
+        weekly = (clean.groupBy("item_id", week_monday("sold_at").alias("week_start"))
+                  .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines")))
+        write_batch(ws, WEEKLY_LOG, weekly, batch_id)
+
+    return (_source(spark, landing, files_per_batch).writeStream.foreachBatch(add)
             .option("checkpointLocation", ws.stream_checkpoint("monthly_totals"))
             .trigger(availableNow=True).start())
 
 
 def monthly_totals(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """Current monthly units and lines per item from the streamed weekly totals."""
-    log = spark.read.parquet(ws.path(WEEKLY_LOG))
-    latest = (log.groupBy("item_id", "week_start")
-              .agg(F.max_by(F.struct("units", "lines"), "batch_id").alias("v")))
-    return (latest.groupBy("item_id", month_start("week_start").alias("month_start"))
-            .agg(F.sum("v.units").cast("bigint").alias("units"),
-                 F.sum("v.lines").cast("bigint").alias("lines")))
+    """Current monthly units and lines per item: the sum of what all micro-batches added."""
+    return (spark.read.parquet(ws.path(WEEKLY_LOG))
+            .groupBy("item_id", month_start("week_start").alias("month_start"))
+            .agg(F.sum("units").cast("bigint").alias("units"), F.sum("lines").cast("bigint").alias("lines")))
