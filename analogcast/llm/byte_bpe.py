@@ -9,6 +9,7 @@ ordered aggregation puts tokens and decoded bytes together again.
 from __future__ import annotations
 
 import base64
+import heapq
 import itertools
 
 import duckdb
@@ -22,9 +23,11 @@ from analogcast.llm.common import add_columns, as_bytes
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pieces whose tokens a task remembers, bytes of text it codes at once, and pieces
 # that one query merges.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 CHUNK = 700_000
-PER_QUERY = 8_000
+PER_QUERY = 16_000
+# A round of the query touches all tokens of a piece, so longer pieces are merged by a heap.
+LONG_PIECE = 500
 
 # `pairs` holds every way to make a token from two others, so that a join finds
 # what may be merged. `best` packs the least rank of a piece and its leftmost
@@ -56,6 +59,26 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
 
 
+def merge_long(data: bytes, letters: list[int], pairs: dict[tuple[int, int], int]) -> tuple[int, ...]:
+    """Contract the leftmost pair of least rank until none is left, as the query does, for one long piece."""
+    tokens = [letters[b] for b in data]
+    before, after = list(range(-1, len(tokens) - 1)), [*range(1, len(tokens)), -1]
+    heap = [(rank, i) for i, pair in enumerate(zip(tokens, tokens[1:])) if (rank := pairs.get(pair)) is not None]
+    heapq.heapify(heap)
+    while heap:
+        rank, i = heapq.heappop(heap)
+        j = after[i]
+        if tokens[i] < 0 or j < 0 or pairs.get((tokens[i], tokens[j])) != rank:
+            continue  # one of the two has been contracted since
+        tokens[i], tokens[j], after[i] = rank, -1, after[j]
+        if after[j] >= 0:
+            before[after[j]] = i
+        for left, right in ((before[i], i), (i, after[i])):
+            if left >= 0 and right >= 0 and (new := pairs.get((tokens[left], tokens[right]))) is not None:
+                heapq.heappush(heap, (new, left))
+    return tuple(t for t in tokens if t >= 0)
+
+
 class Coder:
     """Encodes and decodes texts with one rank table and split pattern."""
 
@@ -66,6 +89,7 @@ class Coder:
         self.known: dict[str, tuple[int, ...]] = {}
         pairs = [(a, b, rank) for token, rank in ranks.items() for i in range(1, len(token))
                  if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None]
+        self.merges = {(a, b): rank for a, b, rank in pairs}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         first, second, rank = (pa.array(x, pa.int32()) for x in zip(*pairs)) if pairs else [pa.array([], pa.int32())] * 3
         self._table("pairs", first=first, second=second, rank=rank)
@@ -82,7 +106,9 @@ class Coder:
         for piece, data in zip(pieces, coded):
             if data in self.ranks:
                 self.known[piece] = (self.ranks[data],)
-        left = [(p, d) for p, d in zip(pieces, coded) if d not in self.ranks]
+            elif len(data) > LONG_PIECE:
+                self.known[piece] = merge_long(data, self.letters.tolist(), self.merges)
+        left = [(p, d) for p, d in zip(pieces, coded) if p not in self.known]
         start = 0
         while start < len(left):
             end, size = start, 0
@@ -102,9 +128,9 @@ class Coder:
         split = [self.split(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn(list({p for pieces in split for p in pieces} - self.known.keys()))
-        known = self.known
-        return [[t for p in pieces for t in known[p]] for pieces in split]
+        self._learn(list(set().union(*split) - self.known.keys()))
+        known = self.known.__getitem__
+        return [list(itertools.chain.from_iterable(map(known, pieces))) for pieces in split]
 
     def decode(self, ids: list[list[int]]) -> list[bytes]:
         """Bytes of every list of token ids."""

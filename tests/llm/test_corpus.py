@@ -309,7 +309,9 @@ def test_byte_bpe_equals_tiktoken_and_decodes():
     with open(os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken", "rb") as f:
         ranks = parse_ranks(f.read())
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    texts = [t or "" for t in TEXTS]
+    r = random.Random(9)
+    texts = [t or "" for t in TEXTS] + ["x" * 30_000, "".join(r.choice("thenaxé") for _ in range(20_000))]
+    texts += ["".join(r.choice("thenaxé") for _ in range(r.randint(400, 600))) for _ in range(60)]
     ids = (coder := Coder(ranks)).encode(texts)
     assert ids == [library.encode_ordinary(t) for t in texts]
     assert coder.decode(ids) == [t.encode() for t in texts]
