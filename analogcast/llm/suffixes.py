@@ -30,7 +30,7 @@ class Hashes:
 
 
 def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Start of every suffix of an integer sequence in sorted order, and the ranks on the way.
+    """Start of every suffix of a sequence of numbers, 0 or greater, in sorted order, and the ranks on the way.
 
     Suffixes are ranked by their first 4, 8, 16, ... letters until no two are equal. Two
     places agree in ``2**i`` letters where ``levels[i]`` holds the same number for both. The
@@ -39,14 +39,16 @@ def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     n = len(text)
     bits, place = max(1, n.bit_length()), np.arange(n)
     # Four letters fit in one key, so the first two doublings need no sorting.
-    key = np.unique(text, return_inverse=True)[1].astype(np.int64) + 1
+    present = np.zeros(int(text.max()) + 1, bool)
+    present[text] = True
+    key = np.cumsum(present)[text]
     letter, levels, width = int(key.max()).bit_length(), [], 1
     while width < 4 and 2 * letter * width <= 62:
         levels.append(key)
         later = np.zeros(n, np.int64)
         later[:max(0, n - width)] = key[width:]
         key, width = key << letter * width | later, 2 * width
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ranks = np.empty(n, np.int64)
     ranks[order] = np.cumsum(np.r_[0, key[order[1:]] != key[order[:-1]]])
     while True:
