@@ -1,12 +1,13 @@
 """A gated recurrent language model in numpy that scores complete documents.
 
-The output softmax is factored by classes. Each of the most frequent words is a
-class of its own, the other frequent words fall into classes of similar
-frequency, and all rare words form the last class. The network predicts the
-next class from everything read so far; within a class, words share its
-probability by their counts. Spark counts the words, trains copies of the
-network on all partitions and averages them, and scores every document with its
-state carried from window to window.
+The output softmax is factored by classes: from everything read so far, the
+network predicts the class of the next word, then the word among those of its
+class. The most frequent words have vectors of their own for both, and the top
+few are classes of their own. Less frequent words are seen often enough to learn
+when their class comes, not which of them: they share a class and its
+probability by their counts. Spark counts the words, trains copies of the network
+on all partitions and averages them, and scores every document with its state
+carried from window to window.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from analogcast.llm.common import add_columns, as_bytes, chunks, saved, tidy
 
 END = b"\n"  # closes every text; no word can hold it
 HEAD = 200_000  # frequent words that every task knows; the others are looked up by a join
-SINGLE, BINS = 48, 15  # classes of one word, and classes by frequency
-CLASSES = SINGLE + BINS + 1
+MODELLED = 1024  # most frequent words, which have vectors of their own
+SINGLE, GROUPS, BINS = 32, 16, 15  # classes of one such word, of several, and of less frequent words
+CLASSES = SINGLE + GROUPS + BINS + 1
+UNITS = MODELLED + BINS + 1  # what the network reads: a modelled word, or the class of another
 HIDDEN = 24
 LANES, WINDOW, RATE = 512, 20, 0.01
 MIN_STEPS = 50  # a short stream is read in fewer lanes, so that the network still learns
@@ -39,13 +42,30 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray,
+            chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Natural log-probability of each row's chosen output; to ``learn``, also the probabilities of all."""
+    out = states @ weights.T
+    out += bias
+    picked = out[np.arange(len(out)), chosen]
+    np.exp(out, out=out)  # states lie between -1 and 1, so this stays finite
+    total = out @ np.ones(len(bias), np.float32)
+    return picked - np.log(total), np.divide(out, total[:, None], out=out) if learn else None
+
+
 class Network:
-    """GRU from class to class; ``weights`` is one flat vector, so that copies can be averaged."""
+    """GRU over units; ``weights`` is one flat vector, so that copies can be averaged.
 
-    SHAPES = {"x": (CLASSES, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "o": (HIDDEN, CLASSES), "b": (CLASSES,)}
+    ``classes`` gives the class of each unit. The words of group ``i`` are the units
+    from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
 
-    def __init__(self, weights: np.ndarray):
+    SHAPES = {"x": (UNITS, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "o": (CLASSES, HIDDEN), "w": (MODELLED, HIDDEN),
+              "b": (CLASSES,), "c": (MODELLED,)}
+
+    def __init__(self, weights: np.ndarray, classes: np.ndarray, bounds: np.ndarray):
         self.weights = weights.astype(np.float32)
+        self.classes, self.bounds = classes.astype(np.uint8), bounds
         self.parts, self.grads = {}, {}
         self.grad = np.zeros_like(self.weights)
         at = 0
@@ -58,12 +78,15 @@ class Network:
         self.steps = 0
 
     @classmethod
-    def initial(cls, class_counts: np.ndarray, seed: int = 1) -> np.ndarray:
-        """Small random weights, and output biases that give the classes' frequencies."""
+    def initial(cls, class_counts: np.ndarray, word_counts: np.ndarray, seed: int = 1) -> np.ndarray:
+        """Small random weights, and output biases that give the frequencies of classes and words."""
         random = np.random.default_rng(seed)
         sizes = [int(np.prod(s)) for s in cls.SHAPES.values()]
         weights = random.normal(0, 0.1, sum(sizes)).astype(np.float32)
-        weights[-CLASSES:] = np.log((class_counts + SMOOTH) / (class_counts + SMOOTH).sum())
+        biases = weights[-CLASSES - MODELLED:]
+        biases[:CLASSES] = np.log((class_counts + SMOOTH) / (class_counts + SMOOTH).sum())
+        biases[CLASSES:] = 0
+        biases[CLASSES:CLASSES + len(word_counts)] = np.log((word_counts + SMOOTH) / word_counts.max(initial=1))
         return weights
 
     def read(self, inputs: np.ndarray, state: np.ndarray, closing: int) -> tuple[np.ndarray, list]:
@@ -74,7 +97,10 @@ class Network:
         for x, keep in zip(given, fresh):
             before = state * keep
             h = before @ u
-            gates = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + h[:, :2 * HIDDEN])))
+            gates = x[:, :2 * HIDDEN] + h[:, :2 * HIDDEN]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(x[:, 2 * HIDDEN:] + r * h[:, 2 * HIDDEN:])
             state = new + z * (before - new)
@@ -82,26 +108,42 @@ class Network:
             memory.append((before, keep, z, r, new, h[:, 2 * HIDDEN:]))
         return np.stack(states), memory
 
-    def log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log-probability of each target class, and the probabilities of all classes."""
-        out = states.reshape(-1, HIDDEN) @ self.parts["o"]
-        out += self.parts["b"]
-        chosen = out[np.arange(len(out)), targets.ravel()]
-        np.exp(out, out=out)  # states lie between -1 and 1, so this stays finite
-        total = out @ np.ones(CLASSES, np.float32)
-        return chosen - np.log(total), np.divide(out, total[:, None], out=out)
+    def predict(self, states: np.ndarray, targets: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural log-probability of each target after its state: of its class, then of the word in it.
+
+        To ``learn``, also sets the gradients of both outputs and returns that of the states.
+        """
+        g, p, classes = self.grads, self.parts, self.classes[targets]
+        found, error = softmax(states, p["o"], p["b"], classes, learn)
+        back = None
+        if learn:
+            error[np.arange(len(error)), classes] -= 1
+            error /= len(states)
+            g["o"][:], g["b"][:], back = error.T @ states, error.sum(0), error @ p["o"]
+            g["w"][:] = g["c"][:] = 0
+        order = np.argsort(classes, kind="stable")
+        edges = np.searchsorted(classes[order], np.arange(SINGLE, SINGLE + GROUPS + 1))
+        for i in range(GROUPS):
+            rows = order[edges[i]:edges[i + 1]]
+            if not len(rows):
+                continue
+            words, chosen, here = slice(self.bounds[i], self.bounds[i + 1]), targets[rows] - self.bounds[i], states[rows]
+            inside, error = softmax(here, p["w"][words], p["c"][words], chosen, learn)
+            found[rows] += inside
+            if learn:
+                error[np.arange(len(error)), chosen] -= 1
+                error /= len(states)
+                g["w"][words], g["c"][words] = error.T @ here, error.sum(0)
+                back[rows] += error @ p["w"][words]
+        return found, back
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, closing: int) -> np.ndarray:
         """One step of truncated backpropagation through a window; returns the state after it."""
         states, memory = self.read(inputs, state, closing)
-        _, error = self.log_probabilities(states, targets)
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error /= len(error)
         g, p = self.grads, self.parts
-        g["o"][:] = states.reshape(-1, HIDDEN).T @ error
-        g["b"][:] = error.sum(0)
+        _, back = self.predict(states.reshape(-1, HIDDEN), targets.ravel(), learn=True)
+        back = back.reshape(states.shape)
         g["u"][:] = 0
-        back = (error @ p["o"].T).reshape(states.shape)
         later, given = np.zeros_like(state), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
         for i in range(len(inputs) - 1, -1, -1):
             before, keep, z, r, new, h = memory[i]
@@ -132,48 +174,65 @@ class Network:
 
 
 class Vocabulary:
-    """Classes and probabilities of the frequent words, from their counts in order of frequency."""
+    """Units, classes and probabilities of the frequent words, from their counts in order of frequency."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int):
+        if END in words:  # always a unit of its own, since it tells where texts begin
+            at = words.index(END)
+            words = [END, *words[:at], *words[at + 1:]]
+            counts = np.r_[counts[at], counts[:at], counts[at + 1:]]
         self.index = {w: i for i, w in enumerate(words)}
-        rest = counts[SINGLE:]
-        bins = SINGLE + (np.cumsum(rest) - rest) * BINS // max(1, rest.sum())
-        self.classes = np.r_[np.arange(min(SINGLE, len(words))), bins, CLASSES - 1].astype(np.int64)
-        self.closing = int(self.classes[self.index[END]]) if END in self.index else CLASSES - 1
+        self.closing = 0 if words else UNITS - 1
+
+        def parts(rest: np.ndarray, n: int) -> np.ndarray:
+            """``n`` parts of similar total, by position."""
+            return (np.cumsum(rest) - rest) * n // max(1, rest.sum())
+        grouped = SINGLE + parts(counts[SINGLE:MODELLED], GROUPS)
+        self.units = np.r_[np.arange(min(MODELLED, len(words))), MODELLED + parts(counts[MODELLED:], BINS),
+                           UNITS - 1].astype(np.int64)
+        self.unit_classes = np.r_[np.arange(SINGLE), grouped, np.full(MODELLED - SINGLE - len(grouped), SINGLE + GROUPS - 1),
+                                  np.arange(SINGLE + GROUPS, CLASSES)].astype(np.int64)
+        self.bounds = SINGLE + np.searchsorted(grouped, np.arange(SINGLE, SINGLE + GROUPS + 1))
+        classes = self.unit_classes[self.units[:-1]]
         self.rare_total, self.rare_distinct = total - int(counts.sum()), distinct - len(words)
-        self.class_counts = np.bincount(self.classes[:-1], counts, CLASSES)
+        self.class_counts = np.bincount(classes, counts, CLASSES)
         self.class_counts[-1] = self.rare_total
-        members = np.bincount(self.classes[:-1], minlength=CLASSES)
+        self.word_counts = counts[:MODELLED]
+        members = np.bincount(classes, minlength=CLASSES)
         smoothed = counts + SMOOTH
-        inside = (self.class_counts + SMOOTH * members)[self.classes[:-1]]
+        inside = np.log10(smoothed / (self.class_counts + SMOOTH * members)[classes])
+        inside[:MODELLED] = 0  # the network tells these apart
         # Rare words add their own share later, so they stand for zero here.
-        self.in_class = np.r_[np.log10(smoothed / inside), 0]
+        self.in_class = np.r_[inside, 0]
         self.base = np.r_[np.log10(smoothed / (total + SMOOTH * (distinct + 1))), 0]
 
+    def network(self, weights: np.ndarray) -> Network:
+        return Network(weights, self.unit_classes, self.bounds)
+
     def ids(self, words: list[bytes]) -> np.ndarray:
         """Places in the list of frequent words; rare words share the last."""
         find, rare = self.index.get, len(self.index)
         return np.array([find(w, rare) for w in words], np.int64)
 
 
-def train_here(network: Network, classes: np.ndarray, closing: int) -> None:
+def train_here(network: Network, units: np.ndarray, closing: int) -> None:
     """Read a stream of closed texts once, in parallel lanes with states carried along."""
-    lanes = min(LANES, len(classes) // (WINDOW * MIN_STEPS) + 1)
-    length = (len(classes) - 1) // lanes
+    lanes = min(LANES, len(units) // (WINDOW * MIN_STEPS) + 1)
+    length = (len(units) - 1) // lanes
     if not length:
         return
-    before = np.r_[closing, classes[:-1]]
-    inputs, targets = (x[:lanes * length].reshape(lanes, length).T for x in (before, classes))
+    before = np.r_[closing, units[:-1]]
+    inputs, targets = (x[:lanes * length].reshape(lanes, length).T for x in (before, units))
     state = np.zeros((lanes, HIDDEN), np.float32)
     for at in range(0, length, WINDOW):
         state = network.learn(inputs[at:at + WINDOW], targets[at:at + WINDOW], state, closing)
 
 
-def score_classes(network: Network, texts: list[np.ndarray], closing: int) -> list[float]:
-    """Log10 probability of every complete text's classes.
+def score_units(network: Network, texts: list[np.ndarray], closing: int) -> list[float]:
+    """Log10 probability of every complete text's units.
 
     Texts are queued in lanes of similar length and read window by window, with
-    each lane's state carried over.
+    each lane's state carried over. Fewer lanes have longer windows.
     """
     lanes: list[list[int]] = [[] for _ in range(min(LANES, len(texts) // 4 + 1))]
     queue = [(0, i) for i in range(len(lanes))]
@@ -188,12 +247,15 @@ def score_classes(network: Network, texts: list[np.ndarray], closing: int) -> li
         grid[1:lengths[j] + 1, j] = np.concatenate([texts[i] for i in lane])
     found = np.empty((len(grid) - 1, len(lanes)))
     state = np.zeros((len(lanes), HIDDEN), np.float32)
-    for at in range(0, len(found), WINDOW):
+    at = 0
+    while at < len(found):
         on = int((lengths > at).sum())  # longer lanes come first, so finished ones drop off
-        targets = grid[at + 1:at + WINDOW + 1, :on]
+        window = max(WINDOW, WINDOW * LANES // 2 // on)
+        targets = grid[at + 1:at + window + 1, :on]
         states, _ = network.read(grid[at:at + len(targets), :on], state[:on], closing)
         state = states[-1]
-        found[at:at + len(targets), :on] = network.log_probabilities(states, targets)[0].reshape(targets.shape)
+        found[at:at + len(targets), :on] = network.predict(states.reshape(-1, HIDDEN), targets.ravel())[0].reshape(targets.shape)
+        at += len(targets)
     out = [0.0] * len(texts)
     for j, lane in enumerate(lanes):
         at = 0
@@ -229,13 +291,13 @@ def train(texts: DataFrame, slices: Column, vocabulary: Vocabulary) -> np.ndarra
 
     ``slices`` deals the rows 0 to 7; the first round reads slice 0.
     """
-    weights = Network.initial(vocabulary.class_counts)
+    weights = Network.initial(vocabulary.class_counts, vocabulary.word_counts)
     for part in (texts.where(slices == 0), texts.where(slices != 0)):
         def run(batches: Iterator[pa.RecordBatch], start=weights) -> Iterator[pa.RecordBatch]:
-            network, n = Network(start), 0
+            network, n = vocabulary.network(start), 0
             for batch in chunks(batches, "text", CHUNK):
                 words = [w for t in as_bytes(batch.column("text")) for w in tokens(t)]
-                train_here(network, vocabulary.classes[vocabulary.ids(words)], vocabulary.closing)
+                train_here(network, vocabulary.units[vocabulary.ids(words)], vocabulary.closing)
                 n += len(words)
             if n:
                 yield pa.RecordBatch.from_arrays(
@@ -275,12 +337,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     network_weights = train(learned, F.floor(F.col("crc") / 10) % 8, vocabulary)
 
     def make():
-        network, rare = Network(network_weights), len(vocabulary.index)
+        network, rare = vocabulary.network(network_weights), len(vocabulary.index)
 
         def compute(batch: pa.RecordBatch) -> dict[str, object]:
             words = [tokens(t) for t in as_bytes(batch.column(text_col))]
             ids = [vocabulary.ids(w) for w in words]
-            scores = score_classes(network, [vocabulary.classes[i] for i in ids], vocabulary.closing)
+            scores = score_units(network, [vocabulary.units[i] for i in ids], vocabulary.closing)
             return {"n_tokens": [len(w) for w in words],
                     "_known": [int((i < rare).sum()) for i in ids],
                     "_base": [float(vocabulary.base[i].sum()) for i in ids],
