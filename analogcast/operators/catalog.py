@@ -6,7 +6,7 @@ hash aggregation with map-side combining, instead of a sort-based window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from analogcast.sources.schemas import CATALOG_ATTRIBUTES, PRODUCT_CATALOG
@@ -79,6 +79,27 @@ def apply_feed(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     return out.select(*[f.name for f in PRODUCT_CATALOG.fields])
 
 
+def version_history(catalog: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of every product, with the time from which and until which it holds.
+
+    A product's catalog row and its inserts and updates are its versions; the next
+    event, a delete too, ends one. The catalog row is left out where an event came
+    before it or with it. Of events at the same time the greatest ``change_id`` counts.
+    """
+    attrs = [n for n, _ in CATALOG_ATTRIBUTES]
+    events = first_delivery(feed).groupBy("product_id", F.col("changed_at").alias("valid_from")).agg(
+        F.max_by(F.struct("change_type", *attrs), "change_id").alias("row"))
+    events = events.select("product_id", "valid_from", "row.*")
+    product = Window.partitionBy("product_id")
+    rows = catalog.select("product_id", F.col("updated_at").alias("valid_from"),
+                          F.lit(None).cast("string").alias("change_type"), *attrs).unionByName(events)
+    first = F.min(F.when(F.col("change_type").isNotNull(), F.col("valid_from"))).over(product)
+    kept = rows.withColumn("first", first).filter("change_type is not null or first is null or first > valid_from")
+    return (kept.withColumn("valid_to", F.lead("valid_from").over(product.orderBy("valid_from")))
+            .filter("change_type is null or change_type <> 'delete'")
+            .select("product_id", "valid_from", "valid_to", *attrs))
+
+
 def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "product_id",
                      ignore: tuple[str, ...] = ("updated_at",)) -> DataFrame:
     """Products inserted, deleted or updated between two snapshots.

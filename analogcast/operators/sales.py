@@ -269,11 +269,17 @@ def _launch_scope(weekly: DataFrame, horizon: int) -> DataFrame:
             .filter(months_after("launch_week_start", "week_start") < horizon))
 
 
-def store_weeks(pos: DataFrame, catalog: DataFrame, stores: DataFrame) -> DataFrame:
-    """Clean lines that sold units, counted per item, store and sale week."""
+def store_weeks(pos: DataFrame, catalog: DataFrame, stores: DataFrame, *measures: Column) -> DataFrame:
+    """Clean lines that sold units, counted per item, store and sale week, with other ``measures`` of them."""
     sold = _in_known_stores(pos, stores).filter(F.col("units") > 0)
     return _of_catalog(sold.groupBy("item_id", "store_id", week_monday("sold_at").alias("week_start"))
-                       .agg(F.count(F.lit(1)).alias("lines")), catalog)
+                       .agg(F.count(F.lit(1)).alias("lines"), *measures), catalog)
+
+
+def launch_prices(sold: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """``item_id, revenue, priced_units`` over months 0 to 5, from :func:`store_weeks` with these measures."""
+    return _launch_scope(sold, horizon).groupBy("item_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("priced_units").alias("priced_units"))
 
 
 def launch_store_units(pos: DataFrame, catalog: DataFrame, stores: DataFrame, launches: DataFrame,

@@ -53,6 +53,20 @@ def approx_top_k_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _approximate(d, d.new_queries)
 
 
+def analog_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many analogs of each new product change under text search and under approximate search."""
+    d = LaunchData(spark, data_dir)
+    pair = ["query_product_id", "matched_product_id"]
+    by_text = analogs.text_top_k(d.t.new_products, d.t.product_catalog, keep=d.ws.cut_lineage)
+    found = d.ratios.select(*pair)
+    for name, other in (("text", by_text), ("approximation", _approximate(d, d.new_queries))):
+        found = found.join(other.select(*pair, F.lit(True).alias(name)), pair, "left")
+    counts = found.groupBy(F.col("query_product_id").alias("new_product_id")).agg(
+        F.count(F.lit(1)).alias("n_analogs"), F.count_if(F.col("text").isNull()).alias("changed_by_text"),
+        F.count_if(F.col("approximation").isNull()).alias("changed_by_approximation"))
+    return d.t.new_products.select("new_product_id").join(counts, "new_product_id", "left").na.fill(0)
+
+
 def approx_history_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate vector search among historical items, never matching an item to itself."""
     d = LaunchData(spark, data_dir)

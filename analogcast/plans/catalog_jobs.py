@@ -68,6 +68,12 @@ def apply_catalog_feed(spark: SparkSession, data_dir: str, workspace: Workspace
     return d.ws.write(catalog.apply_feed(d.t.product_catalog, d.t.catalog_feed), "product_catalog_current")
 
 
+def catalog_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """The catalog's versions with their periods, written so that any past state can be read."""
+    d = LaunchData(spark, data_dir, workspace)
+    return d.ws.write(catalog.version_history(d.t.product_catalog, d.t.catalog_feed), "product_catalog_history")
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products inserted, updated or deleted by the change feed, with changed columns."""
     t = LaunchData(spark, data_dir).t

@@ -42,6 +42,7 @@ SQL_FILES: dict[str, str] = {
     "forecast_new_products_monthly": "new_product_forecast.sql",
     "global_blend_weights": "global_weights.sql",
     "catalog_changes": "catalog_changes.sql",
+    "catalog_history": "catalog_versions.sql",
 }
 
 _PARTS = {"clean_lines": "_clean_lines.sql", "blend_ratios": "_blend_ratios.sql",
