@@ -103,3 +103,11 @@ def test_jobs_agree_with_the_tables_they_rest_on(spark, data_root):
     assert outlook_jobs.launch_plan_attainment(spark, folder).filter("actual_ecom_share not between 0 and 1").count() == 0
     changed = analog_jobs.analog_stability_report(spark, folder).agg(F.sum("n_analogs"), F.sum("changed_by_approximation")).first()
     assert changed[1] <= 0.1 * changed[0]
+
+
+def test_demand_plan_stores_its_forecasts_before_it_adds_them_up(spark, data_root, workspace, monkeypatch):
+    """One plan with every join of three forecasts would broadcast all their tables at once."""
+    seen, add_up = [], planning.demand_plan
+    monkeypatch.setattr(planning, "demand_plan", lambda rows, products: seen.append(rows) or add_up(rows, products))
+    assert outlook_jobs.launch_demand_plan(spark, f"{data_root}/sf0.001", workspace).count()
+    assert "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
