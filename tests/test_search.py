@@ -74,6 +74,40 @@ def test_grouped_search_is_exact_and_skips_most_groups(spark):
     assert groups.size[visited].sum() < 0.3 * len(q) * len(c)
 
 
+def _copied_rows(monkeypatch, spark, n):
+    """Rows that an exact search of ``n`` queries among ``n`` candidates hands to its kernels, per query."""
+    rows, blocked = [], search._blocked
+
+    def counted(queries, candidates, kernel, keys, *sizes):
+        rows.append(queries.count())
+        return blocked(queries, candidates, kernel, keys, *sizes)
+
+    monkeypatch.setattr(search, "_blocked", counted)
+    c = _vectors(11, n, "c")
+    assert _run(spark, c[:50], c) == _brute(c[:50], c, 3)
+    return sum(rows) / 50
+
+
+def test_queries_are_not_copied_for_every_group(spark, monkeypatch):
+    assert _copied_rows(monkeypatch, spark, 2000) <= 2
+
+
+def test_large_blocks_find_all_matches(spark, monkeypatch):
+    """Many blocks, small matrices, copies, self matches and vectors without direction."""
+    monkeypatch.setattr(search, "BLOCK_VALUES", 100 * DIM)
+    c = _vectors(12, 700, "c", dup_every=6)
+    assert _run(spark, c, c, exclude_self=True) == _brute(c, c, 3, exclude_self=True)
+    got = _run(spark, [("zero", [0.0] * DIM)], c + [("z", [0.0] * DIM)])
+    assert got == {"zero": ["c0000", "c0001", "c0002"]}
+
+
+def test_best_hits_keep_one_set_of_copies():
+    query, cand = np.repeat([0, 1], 50), np.tile(np.arange(50), 2)
+    score = np.r_[np.full(50, 0.7 + 1e-16), np.linspace(0.1, 0.9, 50)]
+    best = search._best_hits(3, query, cand, score)
+    assert [(int(query[i]), int(cand[i])) for i in best] == [(0, 0), (0, 1), (0, 2), (1, 49), (1, 48), (1, 47)]
+
+
 def test_few_candidates_and_queries_without_direction(spark):
     c = [("a", [1.0, 0.0]), ("b", [0.0, 1.0])]
     assert _run(spark, [("q", [1.0, 0.1]), ("zero", [0.0, 0.0])], c) == {"q": ["a", "b"], "zero": ["a", "b"]}
