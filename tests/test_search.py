@@ -154,6 +154,23 @@ def test_token_search_matches_brute_force(spark, pilot):
     assert [cid for _, cid, _ in sorted(got["q0"])][:2] == ["c900", "c901"]
 
 
+def test_texts_are_not_copied_for_every_token(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    texts = [(f"c{i:03d}", sorted({f"w{w}" for w in rng.integers(0, 30, 12)})) for i in range(300)]
+    rows, blocked = [], search._blocked
+
+    def counted(queries, candidates, *rest):
+        rows.append(candidates.count())
+        return blocked(queries, candidates, *rest)
+
+    monkeypatch.setattr(search, "_blocked", counted)
+    qd = spark.createDataFrame(texts[:9], "query_id string, qtokens array<string>")
+    cd = spark.createDataFrame(texts, "cand_id string, ctokens array<string>")
+    best = search.token_top_k(qd, cd, 1, pilot=20).collect()
+    assert all(round(r["score"], 9) == 1 for r in best) and len(best) == 9
+    assert sum(rows) <= len(texts) + 22
+
+
 def test_constrained_search(spark):
     c = [(f"c{i:03d}", [float(i % 5), 1.0, float(i % 3)], "x" if i % 2 else "y", "m" if i % 3 else "n")
          for i in range(60)]
