@@ -195,3 +195,10 @@ def test_constrained_search(spark):
     want = [cid for _, _, cid in sorted(scored)[:3]]
     assert [r["cand_id"] for r in got] == want
     assert all(r["soft_matches"] == 1 for r in got)
+
+
+def test_copies_that_differ_in_the_last_bit_do_not_pile_up():
+    score = np.where(np.arange(100) % 2, 0.7, np.nextafter(0.7, 1))
+    assert list(search._select(None, score, np.ones(100, bool), 3)) == [0, 1, 2]
+    half = np.array([0.1234567885, 0.1234567885 - 1e-15, 0.1234567885 + 1e-15, 0.1234567882])
+    assert set(search._select(None, half, np.ones(4, bool), 1)) >= {0, 1, 2}
