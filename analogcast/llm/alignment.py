@@ -25,6 +25,8 @@ MARK = "▁"
 REMEMBERED, SHORT = 200_000, 32
 LONG_SPACE = 100_000
 CHUNK = 500_000
+# Texts whose links are looked up at a time.
+ROWS = 256
 
 
 def letter_bytes() -> dict[str, int]:
@@ -208,15 +210,19 @@ def align_tokenizers(docs: DataFrame, first_file: str, second_file: str, text_co
     table = link_counts(aligned).orderBy("pair").toArrow()
     pairs, counts, best = (table.column(c).to_numpy() for c in ("pair", "count", "best"))
 
-    def scorer():
-        def compute(batch: pa.RecordBatch) -> dict[str, object]:
-            links = batch.column("_links")
-            sizes = np.diff(links.offsets.to_numpy())
-            at = np.searchsorted(pairs, links.flatten().to_numpy())
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            return {"n_links": sizes, "n_best": np.bincount(row[best[at]], minlength=len(sizes)),
-                    "count_sum": np.diff(np.r_[0, np.cumsum(counts[at])][np.r_[0, np.cumsum(sizes)]])}
-        return compute
+    def some(links: pa.Array) -> pa.Array:
+        sizes = np.diff(links.offsets.to_numpy())
+        at = np.searchsorted(pairs, links.flatten().to_numpy())
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        sums = np.diff(np.r_[0, np.cumsum(counts[at])][np.r_[0, np.cumsum(sizes)]])
+        n_best = np.bincount(row[best[at]], minlength=len(sizes))
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (sizes, n_best, sums)], list(scores))
+
+    def score(links: pa.Array) -> pa.Array:
+        """Counts of a few texts at a time: those of a whole batch would take several times its memory."""
+        return pa.concat_arrays([some(links.slice(i, ROWS)) for i in range(0, max(len(links), 1), ROWS)])
 
     scores = {"n_links": "long", "n_best": "long", "count_sum": "long"}
-    return add_columns(aligned, "groups", scores, scorer).drop("_links")
+    # Only the links go to Python: the groups are several times as long as the text.
+    scored = F.arrow_udf(score, ", ".join(f"{c} {kind}" for c, kind in scores.items()))("_links")
+    return aligned.withColumn("_scores", scored).select(*aligned.drop("_links").columns, "_scores.*")

@@ -56,3 +56,12 @@ def test_groups_and_counts_equal_brute_force(spark):
     assert [(r.n_links, r.n_best, r.count_sum) for r in rows] == [
         (len(x), sum(count[p] == best[p[1]] for p in x), sum(count[p] for p in x)) for x in links]
     assert align_tokenizers(docs.where(F.lit(False)), *files).count() == 0
+
+
+def test_groups_do_not_pass_through_python_again(spark):
+    from analogcast.llm.alignment import align_tokenizers
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = spark.createDataFrame([(1, "two words")], "doc_id long, text string")
+    aligned = align_tokenizers(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "score(_links" in plan
