@@ -9,6 +9,7 @@ align, and most of the others have been aligned before.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -54,6 +55,18 @@ def byte_level_ranks(model: bytes) -> dict[bytes, int]:
     return {bytes(byte[c] for c in t): i for t, i in vocabulary.items() if i in merged or len(t) == 1}
 
 
+def pair_type(first: int, second: int) -> str:
+    """The type that can number every pair of ids of two vocabularies of these sizes."""
+    return "int" if first * second <= 1 << 31 else "long"
+
+
+def vocabulary_sizes(first: bytes, second: bytes) -> tuple[int, int]:
+    """How many ids the byte-level BPE (first) and the SentencePiece model (second) have."""
+    import sentencepiece
+    return (max(byte_level_ranks(first).values()) + 1,
+            sentencepiece.SentencePieceProcessor(model_proto=second).get_piece_size())
+
+
 class Vocabulary:
     """The bytes of every token, their number, whether a space comes first, and the id as text.
 
@@ -74,9 +87,8 @@ class Aligner:
     def __init__(self, first: bytes, second: bytes):
         import sentencepiece
         import tiktoken
-        ranks = byte_level_ranks(first)
+        self.ranks = ranks = byte_level_ranks(first)
         self.a = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=second)
         entries = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
@@ -85,8 +97,15 @@ class Aligner:
         self.sides = (Vocabulary(entries, "|"),
                       Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode()
                                   for i, p in enumerate(pieces)], ";"))
+        self.pair_type = pair_type(*(len(v.bytes) for v in self.sides))
         self.known: dict[bytes, tuple[int, ...]] = {}
 
+    @cached_property
+    def pieces(self):
+        """The byte-level BPE for text that is split already; few tasks need it."""
+        import tiktoken
+        return tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
     def window(self, a: list[int], b: list[int]) -> tuple[int, ...]:
         """Which tokens of both sides end together before the window does: both places in one number."""
         sizes, found, k = [v.sizes_list for v in self.sides], [], 0
@@ -165,17 +184,21 @@ class Aligner:
         for v, x, end, before in zip(self.sides, flat, last, (np.r_[0, stops[1]][groups[0]], stops[0][groups[1]])):
             names[np.arange(len(x)) + before] = v.names[x, end.astype(np.int8)]
         bounds = np.r_[0, np.cumsum(counts[0] + counts[1])].tolist()
-        links = flat[0][last[0]] << 32 | flat[1][last[1]]
+        links = flat[0][last[0]] * len(self.sides[1].bytes) + flat[1][last[1]]
         offsets = np.searchsorted(stops[0], np.r_[0, np.cumsum(counts[0])], "right")
+        kind = {"int": pa.int32(), "long": pa.int64()}[self.pair_type]
         return {"n_a": counts[0], "n_b": counts[1], "n_groups": np.diff(offsets),
                 "groups": ["".join(names[i:j].tolist())[:-1] for i, j in zip(bounds, bounds[1:])],
-                "_links": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(links))}
+                "_links": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(links, kind))}
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """``(pair, count, best)`` for all links; ``best`` marks the second token's most frequent partners."""
+def link_counts(aligned: DataFrame, second: int) -> DataFrame:
+    """``(pair, count, best)`` for all links; ``best`` marks the second token's most frequent partners.
+
+    A pair is the first id times ``second``, the size of the second vocabulary, plus the second id.
+    """
     pairs = aligned.select(F.explode("_links").alias("pair")).groupBy("pair").agg(F.count("*").alias("count"))
-    of_second = Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
+    of_second = Window.partitionBy(F.col("pair") % second)
     return pairs.withColumn("best", F.col("count") == F.max("count").over(of_second))
 
 
@@ -199,24 +222,26 @@ def align_tokenizers(docs: DataFrame, first_file: str, second_file: str, text_co
     """
     with open(first_file, "rb") as f, open(second_file, "rb") as g:
         models = f.read(), g.read()
+    sizes = vocabulary_sizes(*models)
 
     def aligner():
         own = Aligner(*models)
         return lambda batch: own.align([t.decode("utf-8", "replace") for t in as_bytes(batch.column(text_col))])
 
-    columns = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups": "string", "_links": "array<long>"}
+    columns = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups": "string",
+               "_links": f"array<{pair_type(*sizes)}>"}
     docs = docs.drop("n_links", "n_best", "count_sum")
     aligned = saved(add_columns(docs, text_col, columns, aligner, keep_text, CHUNK), "aligned")
-    table = link_counts(aligned).orderBy("pair").toArrow()
+    table = link_counts(aligned, sizes[1]).orderBy("pair").toArrow()
     pairs, counts, best = (table.column(c).to_numpy() for c in ("pair", "count", "best"))
 
     def some(links: pa.Array) -> pa.Array:
-        sizes = np.diff(links.offsets.to_numpy())
+        n_links = np.diff(links.offsets.to_numpy())
         at = np.searchsorted(pairs, links.flatten().to_numpy())
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        sums = np.diff(np.r_[0, np.cumsum(counts[at])][np.r_[0, np.cumsum(sizes)]])
-        n_best = np.bincount(row[best[at]], minlength=len(sizes))
-        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (sizes, n_best, sums)], list(scores))
+        row = np.repeat(np.arange(len(n_links)), n_links)
+        sums = np.diff(np.r_[0, np.cumsum(counts[at])][np.r_[0, np.cumsum(n_links)]])
+        n_best = np.bincount(row[best[at]], minlength=len(n_links))
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (n_links, n_best, sums)], list(scores))
 
     def score(links: pa.Array) -> pa.Array:
         """Counts of a few texts at a time: those of a whole batch would take several times its memory."""

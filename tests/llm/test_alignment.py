@@ -65,3 +65,12 @@ def test_groups_do_not_pass_through_python_again(spark):
     aligned = align_tokenizers(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     plan = aligned._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" not in plan and "score(_links" in plan
+
+
+def test_pairs_take_the_smallest_type_that_holds_them():
+    from analogcast.llm.alignment import Aligner, pair_type
+    assert [pair_type(1 << 16, 1 << 15), pair_type((1 << 16) + 1, 1 << 15)] == ["int", "long"]
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", "rb") as f, open(f"{folder}/piece_bpe_32k.model", "rb") as g:
+        aligner = Aligner(f.read(), g.read())
+    assert aligner.align(["two words"])["_links"].type.value_type == "int32"
