@@ -44,13 +44,13 @@ def start_pos_ingest(spark: SparkSession, landing: str, catalog: DataFrame, stor
     A replayed batch finds its lines stored and adds nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        flagged = ws.cut_lineage(
-            sales.with_rejection_reason(sales.first_deliveries(batch), catalog, stores)
-            .withColumn("sale_date", F.to_date("sold_at"))
-            .withColumn("sale_month", month_start("sale_date")))
         stored = (read_or_empty(spark, ws, CLEAN_TABLE, CLEAN_TABLE_SCHEMA).select("txn_line_id")
                   .unionByName(read_or_empty(spark, ws, QUARANTINE_TABLE, QUARANTINE_SCHEMA).select("txn_line_id")))
-        fresh = ws.cut_lineage(without_stored(flagged, stored, "txn_line_id"))
+        # Copies and stored lines are told by the same key, so that one shuffle of the lines serves both.
+        new = without_stored(sales.first_deliveries(batch), stored, batch, "txn_line_id")
+        fresh = ws.cut_lineage(sales.with_rejection_reason(new, catalog, stores)
+                               .withColumn("sale_date", F.to_date("sold_at"))
+                               .withColumn("sale_month", month_start("sale_date")))
         (fresh.filter(F.col("reason").isNull()).select(*CLEAN_TABLE_SCHEMA.names)
          .write.mode("append").partitionBy("sale_month").parquet(ws.path(CLEAN_TABLE)))
         (fresh.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names)
@@ -84,7 +84,7 @@ def start_monthly_totals(spark: SparkSession, landing: str, catalog: DataFrame,
     """
     def add(batch: DataFrame, batch_id: int) -> None:
         seen = earlier_batches(spark, ws, SEEN_LINES, SEEN_SCHEMA, batch_id)
-        fresh = ws.cut_lineage(without_stored(sales.first_deliveries(batch), seen, "txn_line_id"))
+        fresh = ws.cut_lineage(without_stored(sales.first_deliveries(batch), seen, batch, "txn_line_id"))
         write_batch(ws, SEEN_LINES, fresh.select("txn_line_id"), batch_id)
         timely = F.col("received_at") <= F.col("sold_at") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
         clean = sales.with_rejection_reason(fresh.filter(timely), catalog, stores).filter("reason is null")

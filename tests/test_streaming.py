@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from analogcast.operators import sales
 from analogcast.sources.schemas import CATALOG_FEED, POS_TRANSACTIONS, PRODUCT_CATALOG
 from analogcast.streaming import catalog_stream, incremental, pos_stream
 
@@ -46,6 +48,25 @@ def test_refreshed_actuals_count_a_line_once(spark, workspace, dims):
     assert [r["units_actual_month"] for r in out.orderBy("month_offset").collect()] == [2, 0, 4]
 
 
+def _rows_of(spark, monkeypatch, operator):
+    """Counts the rows that a sales operator gives, again for each time that it is worked out."""
+    rows, work = spark.sparkContext.accumulator(0), getattr(sales, operator)
+
+    def count(_):
+        rows.add(1)
+        return True
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr(sales, operator, lambda *args: work(*args).filter(counted("item_id")))
+    return rows
+
+
+def test_a_delivery_is_cleared_of_copies_once(spark, workspace, dims, tmp_path, monkeypatch):
+    lines = _rows_of(spark, monkeypatch, "first_deliveries")
+    _land(spark, tmp_path, LINES[:4], POS_TRANSACTIONS, "d1")
+    pos_stream.start_monthly_totals(spark, f"{tmp_path}/d*", *dims, workspace).awaitTermination()
+    assert lines.value == 2
+
+
 def _event(change, kind, changed, received, title="new"):
     return (change, "P1", kind, T(2025, 1, changed), T(2025, 2, received), *["x"] * 2, title, *["x"] * 8, 5.0, "text")
 
