@@ -67,6 +67,13 @@ def test_a_delivery_is_cleared_of_copies_once(spark, workspace, dims, tmp_path,
     assert lines.value == 2
 
 
+def test_changed_weeks_are_counted_once(spark, workspace, dims, monkeypatch):
+    weeks = _rows_of(spark, monkeypatch, "item_weeks")
+    stock = spark.createDataFrame([], "item_id string, week_start date, on_hand_units long, on_order_units long, snapshot_at timestamp_ntz")
+    incremental.refresh_monthly_actuals(spark, spark.createDataFrame(LINES, POS_TRANSACTIONS), *dims, stock, workspace)
+    assert weeks.value == 2
+
+
 def _event(change, kind, changed, received, title="new"):
     return (change, "P1", kind, T(2025, 1, changed), T(2025, 2, received), *["x"] * 2, title, *["x"] * 8, 5.0, "text")
 
