@@ -1,6 +1,7 @@
 """Analog search against brute force on small made-up vectors and texts."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,20 @@ def test_token_search_matches_brute_force(spark, pilot):
     assert [cid for _, cid, _ in sorted(got["q0"])][:2] == ["c900", "c901"]
 
 
+def test_texts_of_many_queries_are_compared_at_once(monkeypatch):
+    rng = np.random.default_rng(9)
+    texts = [np.array(sorted({f"w{int(w)}" for w in rng.exponential(20, 12)}), dtype=object) for _ in range(400)]
+    c = pd.DataFrame({"cand_id": [f"c{i:03d}" for i in range(400)], "ctokens": texts})
+    q = pd.DataFrame({"query_id": [f"q{i}" for i in range(50)], "qtokens": texts[:50], "floor": [0.0, 0.3] * 25})
+    monkeypatch.setattr(search, "_select", None)  # works on one query at a time
+    monkeypatch.setattr(search, "CELLS", 2800)
+    got = search._shared_token_kernel(3)(q, c)
+    for i, query in enumerate(texts[:50]):
+        score = [len({*query} & {*t}) / np.sqrt(len(query) * len(t)) for t in texts]
+        best = sorted(range(400), key=lambda j: (-round(score[j], 9), j))[:3]
+        assert {f"c{j:03d}" for j in best} <= {*got["cand_id"][got["query_id"] == f"q{i}"]}
+
+
 def test_texts_are_not_copied_for_every_token(spark, monkeypatch):
     rng = np.random.default_rng(8)
     texts = [(f"c{i:03d}", sorted({f"w{w}" for w in rng.integers(0, 30, 12)})) for i in range(300)]
